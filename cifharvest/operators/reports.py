@@ -62,7 +62,7 @@ def never_downloaded(hits: DataFrame, ledger: DataFrame, index: DataFrame) -> Da
     attempts = (cif.groupBy("id")
                 .agg(F.count(F.lit(1)).alias("attempts"),
                      F.max(F.struct("received_at", "response_id", "outcome")).alias("last"),
-                     F.max((F.col("status") == 200).cast("int")).alias("stored")))
+                     F.max(F.coalesce(F.col("status") == 200, F.lit(False)).cast("int")).alias("stored")))
     found = (hits.select("id").distinct()
              .join(ledger.select("id"), "id", "left_anti"))
     return (found.join(attempts, "id", "left")
@@ -74,7 +74,7 @@ def never_downloaded(hits: DataFrame, ledger: DataFrame, index: DataFrame) -> Da
 def missing_artifacts(requests: DataFrame, index: DataFrame) -> DataFrame:
     """Pattern requests no response of the run delivered: failed or absent."""
     got = (index.filter(F.col("kind").isin("image", "xy")).groupBy("run_id", "kind", "id")
-           .agg(F.max((F.col("status") == 200).cast("int")).alias("ok")))
+           .agg(F.max(F.coalesce(F.col("status") == 200, F.lit(False)).cast("int")).alias("ok")))
     return (requests.select("run_id", "kind", "id").join(got, ["run_id", "kind", "id"], "left")
             .filter(F.coalesce(F.col("ok"), F.lit(0)) == 0)
             .select("run_id", "kind", "id",
