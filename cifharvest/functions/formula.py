@@ -41,9 +41,6 @@ SPECIAL_FORMULAS = {
     "RbO": "Rb2O2", "O": "O2", "N": "N2", "F": "F2", "Cl": "Cl2", "H": "H2",
 }
 
-# Euclid steps in the GCD fold; enough for any pair below Fibonacci(64).
-_GCD_STEPS = 64
-
 # Upper bound on the element table carried to every task as one map value.
 MAX_ELEMENTS = 1000
 
@@ -81,10 +78,16 @@ def _dec(c: Column) -> Column:
 
 
 def _gcd(a: Column, b: Column) -> Column:
-    """GCD of two non-negative bigint columns by a bounded Euclid fold."""
+    """GCD of two non-negative bigint columns by a bounded Euclid fold.
+
+    By Lame's theorem Euclid needs at most five steps per decimal digit of
+    the smaller number, so the fold runs only that many steps (plus one for a
+    zero argument) instead of a fixed worst case.
+    """
     start = F.struct(a.alias("a"), b.alias("b"))
+    steps = F.lit(5) * F.length(F.least(a, b).cast("string")) + F.lit(2)
     step = F.aggregate(
-        F.array_repeat(F.lit(0), _GCD_STEPS), start,
+        F.array_repeat(F.lit(0), steps), start,
         lambda s, _: F.when(s["b"] == 0, s).otherwise(
             F.struct(s["b"].alias("a"), (s["a"] % s["b"]).alias("b"))))
     return step["a"]
@@ -95,22 +98,31 @@ def _fmt_amount(x: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(x.cast("string"), "0+$", ""), r"\.$", "")
 
 
+# The token pattern with one group per part: symbol, its amount, an opening
+# bracket, a closing bracket, and the closing bracket's multiplier.
+_TOKEN_GROUPS = rf"([A-Z][a-z]*)({_AMOUNT}?)|([(\[{{])|([)\]}}])({_AMOUNT}?)"
+
+
 def tokens(formula: Column) -> Column:
     """``array<struct<kind, sym, amt>>`` of a valid formula, null otherwise.
 
     ``kind`` is ``E`` (element), ``O`` (open) or ``C`` (close with multiplier).
+    Each capture group is extracted for all tokens at once and the arrays are
+    zipped, so no per-token regular expression runs inside a lambda.
     """
-    raw = F.regexp_extract_all(formula, F.lit(f"({TOKEN_PATTERN})"), 1)
+    def group(i: int) -> Column:
+        return F.regexp_extract_all(formula, F.lit(_TOKEN_GROUPS), i)
+
+    zipped = F.arrays_zip(group(1).alias("sym"), group(2).alias("e_amt"), group(3).alias("open"),
+                          group(5).alias("c_amt"))
 
     def one(t):
-        head = F.substring(t, 1, 1)
-        kind = F.when(head.isin("(", "[", "{"), "O").when(head.isin(")", "]", "}"), "C").otherwise("E")
-        amt_text = F.regexp_extract(t, f"({_AMOUNT})$", 1)
-        amt = F.when(amt_text == "", F.lit(1).cast(AMOUNT_TYPE)).otherwise(_dec(amt_text))
-        sym = F.regexp_extract(t, "^([A-Z][a-z]*)", 1)
-        return F.struct(kind.alias("kind"), sym.alias("sym"), amt.alias("amt"))
-
-    return F.when(formula.rlike(FORMULA_PATTERN), F.transform(raw, one))
+        kind = F.when(t["sym"] != "", "E").when(t["open"] != "", "O").otherwise("C")
+        text = F.when(t["sym"] != "", t["e_amt"]).otherwise(t["c_amt"])
+        amt = F.when(text == "", F.lit(1).cast(AMOUNT_TYPE)).otherwise(_dec(text))
+        return F.struct(kind.alias("kind"), t["sym"].alias("sym"), amt.alias("amt"))
+
+    return F.when(formula.rlike(FORMULA_PATTERN), F.transform(zipped, one))
 
 
 def with_element_amounts(df: DataFrame, formula: str, en_map: str, out: str = "amounts") -> DataFrame:

@@ -11,6 +11,19 @@ NORMAL, TEST = "normal", "test"
 _ROW_BITS = 33
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work over a scan at least one partition per core.
+
+    A large table already scans as many splits and is returned unchanged; a
+    small one (a single row group) would otherwise run on one core.  Only call
+    this on plans without a shuffle: it asks the plan for its partition count.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def normal_runs(runs: DataFrame) -> DataFrame:
     return runs.filter(F.col("mode") == NORMAL)
 

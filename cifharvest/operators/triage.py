@@ -50,7 +50,9 @@ def payload_index(payloads: DataFrame, with_size: bool = False) -> DataFrame:
     cols.append(payload_outcome().alias("outcome"))
     if with_size:
         cols.append(F.length("content").cast("long").alias("n_bytes"))
-    return payloads.select(*cols).dropDuplicates(["response_id"])
+    # Copies are identical in every column, so distinct() keeps one per
+    # response_id, as a hash aggregate on the narrow columns.
+    return payloads.select(*cols).distinct()
 
 
 def landing_dedupe(payloads: DataFrame) -> DataFrame:
@@ -59,9 +61,12 @@ def landing_dedupe(payloads: DataFrame) -> DataFrame:
     return payloads.dropDuplicates(["response_id"])
 
 
-def quota_runs(index: DataFrame) -> DataFrame:
-    """Runs stopped by the download quota (at most one row per run)."""
-    return index.filter(F.col("outcome") == QUOTA).select("run_id").distinct()
+def quota_runs(payloads: DataFrame) -> DataFrame:
+    """Runs stopped by the download quota (at most one row per run).  Reads
+    raw payloads: the kind and status filters reach the scan, and copies do
+    not matter for a distinct run list."""
+    return (payloads.filter((F.col("kind") == "cif") & (F.col("status") == 403))
+            .filter(payload_outcome() == QUOTA).select("run_id").distinct())
 
 
 def response_triage(searches: DataFrame, properties: DataFrame, payloads: DataFrame,

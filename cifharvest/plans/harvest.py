@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cifharvest.functions.formula import electronegativity_map
 from cifharvest.operators import ledger as ledger_ops
 from cifharvest.operators import search, triage
-from cifharvest.operators.common import normal_runs, test_runs
+from cifharvest.operators.common import normal_runs, spread_scan, test_runs
 from cifharvest.operators.enrich import DATASET_COLUMNS, null_fill_properties, with_reduced
 from cifharvest.operators.properties import attach_ids_by_position
 from cifharvest.sources.landed import Landed
@@ -59,12 +59,19 @@ class Harvest:
 
     @cached_property
     def quota_runs(self) -> DataFrame:
-        return triage.quota_runs(self.payload_index)
+        return triage.quota_runs(self.landed.payloads)
 
     @cached_property
     def properties(self) -> DataFrame:
         """Id-attached property rows of accepted chunks."""
-        return attach_ids_by_position(self.landed.properties, self.landed.runs)
+        return attach_ids_by_position(spread_scan(self.landed.properties), self.landed.runs)
+
+    @cached_property
+    def reduced_properties(self) -> DataFrame:
+        """Property rows with their reduced formula, computed where the rows
+        are produced (spread over the cores) rather than after a join."""
+        return with_reduced(self.properties.select("run_id", "id", "CollectionCode", "StructuredFormula"),
+                            self.en_map)
 
     @cached_property
     def explicit_ids(self) -> DataFrame:
@@ -101,20 +108,17 @@ class Harvest:
         hits = (self.normal_hits.join(self.quota_runs, "run_id", "left_anti")
                 .join(normal_runs(self.landed.runs).select("run_id", "started_at"), "run_id"))
         pending_hits = ledger_ops.held_before(hits, self.ledger).select("run_id", "id")
-        rows = pending_hits.join(self.properties.select("run_id", "id", "CollectionCode", "StructuredFormula"),
-                                 ["run_id", "id"])
-        rows = with_reduced(rows, self.en_map).filter(F.col("reduced_formula").isNotNull())
-        rows = rows.select(*DATASET_COLUMNS)
+        valid = self.reduced_properties.filter(F.col("reduced_formula").isNotNull())
+        rows = pending_hits.join(valid, ["run_id", "id"]).select(*DATASET_COLUMNS)
         return rows.distinct() if dedupe else rows
 
     def lookup_dataset(self, keep_invalid: bool = False) -> DataFrame:
         """Test-mode dataset: resolved ids of each test run left-joined to its
         property rows, one row per distinct value; without ``keep_invalid``
         ids with no valid reduced formula are dropped."""
-        rows = self.test_driving_ids.join(
-            self.properties.select("run_id", "id", "CollectionCode", "StructuredFormula"),
-            ["run_id", "id"], "left")
-        rows = with_reduced(rows, self.en_map)
+        test = test_runs(self.landed.runs).select("run_id")
+        props = self.reduced_properties.join(test, "run_id", "left_semi")
+        rows = self.test_driving_ids.join(props, ["run_id", "id"], "left")
         if not keep_invalid:
             rows = rows.filter(F.col("reduced_formula").isNotNull())
         return rows.select(*DATASET_COLUMNS).distinct()

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from cifharvest.operators import catalog as cat
 from cifharvest.operators import ledger as led
 from cifharvest.operators import patterns, properties as props, reports, search, triage
-from cifharvest.operators.enrich import drop_invalid_formulas, split_invalid
+from cifharvest.operators.common import spread_scan
 from cifharvest.plans.harvest import Harvest
 from cifharvest.plans.runner import HarvestRunner
 from cifharvest.session import fresh_output_dir
 from cifharvest.sinks.dataset_csv import DatasetCsv
 from cifharvest.sinks.ledger_store import LedgerStore
-from cifharvest.sinks.payloads import PayloadStore, STORE_COLUMNS, stored_payloads
+from cifharvest.sinks.payloads import PayloadStore, STORE_COLUMNS, stored_for, stored_payloads
 from cifharvest.sources.landed import Landed
 
 
@@ -24,6 +24,11 @@ def _h(spark: SparkSession, data_dir: str) -> Harvest:
     return Harvest(Landed.load(spark, data_dir))
 
 
+def _catalog(h: Harvest) -> DataFrame:
+    """The catalogue scan, spread over the cores for per-entry formula work."""
+    return spread_scan(h.landed.catalog)
+
+
 # --- datasets -------------------------------------------------------------
 
 def harvest_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +75,7 @@ def enrich_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_invalid_formulas_job(spark: SparkSession, data_dir: str) -> DataFrame:
     h = _h(spark, data_dir)
-    return drop_invalid_formulas(h.properties.select("run_id", "id", "CollectionCode", "StructuredFormula"),
-                                 h.en_map)
+    return h.reduced_properties.filter(F.col("reduced_formula").isNotNull())
 
 
 # --- search side ----------------------------------------------------------
@@ -143,11 +147,10 @@ def ledger_append(spark: SparkSession, data_dir: str) -> DataFrame:
     h = Harvest(landed)
     root = fresh_output_dir(spark, "ledger-append")
     store = PayloadStore(spark, f"{root}/payloads")
-    rows = None
-    for kind in ("cif", "image", "xy"):
-        part = stored_payloads(landed.payloads, landed.runs, kind)
-        rows = part if rows is None else rows.unionByName(part)
-    store.write(rows)
+    runs = landed.runs.select("run_id", "anions", "num_elements")
+    wanted = (runs.withColumn("kind", F.lit("cif")).unionByName(runs.withColumn("kind", F.lit("image")))
+              .unionByName(runs.withColumn("kind", F.lit("xy"))))
+    store.write(stored_for(landed.payloads, wanted))
     ledger = LedgerStore(spark, f"{root}/ledger")
     return ledger.append(led.ledger_append(h.ledger, landed.payloads, ledger.typed()))
 
@@ -210,37 +213,37 @@ def reduced_formula(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_reduced_formulas(spark: SparkSession, data_dir: str) -> DataFrame:
     h = _h(spark, data_dir)
-    return cat.catalog_reduced_formulas(h.landed.catalog, h.en_map)
+    return cat.catalog_reduced_formulas(_catalog(h), h.en_map)
 
 
 def formula_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     h = _h(spark, data_dir)
-    return cat.formula_rejects(h.landed.catalog, h.en_map)
+    return cat.formula_rejects(_catalog(h), h.en_map)
 
 
 def polymorph_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     h = _h(spark, data_dir)
-    return cat.polymorph_groups(h.landed.catalog, h.en_map)
+    return cat.polymorph_groups(_catalog(h), h.en_map)
 
 
 def chemical_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     h = _h(spark, data_dir)
-    return cat.chemical_systems(h.landed.catalog, h.en_map)
+    return cat.chemical_systems(_catalog(h), h.en_map)
 
 
 def element_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     h = _h(spark, data_dir)
-    return cat.element_frequency(h.landed.catalog, h.en_map)
+    return cat.element_frequency(_catalog(h), h.en_map)
 
 
 def element_count_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     h = _h(spark, data_dir)
-    return cat.element_count_mismatch(h.landed.catalog, h.en_map)
+    return cat.element_count_mismatch(_catalog(h), h.en_map)
 
 
 def approx_top_formulas(spark: SparkSession, data_dir: str) -> DataFrame:
     h = _h(spark, data_dir)
-    return cat.approx_top_formulas(h.landed.catalog, h.en_map)
+    return cat.approx_top_formulas(_catalog(h), h.en_map)
 
 
 # --- pattern artifacts ----------------------------------------------------

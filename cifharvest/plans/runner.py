@@ -18,7 +18,7 @@ from cifharvest.operators.properties import rejected_chunks
 from cifharvest.plans.harvest import Harvest
 from cifharvest.sinks.dataset_csv import DatasetCsv
 from cifharvest.sinks.ledger_store import LedgerStore
-from cifharvest.sinks.payloads import PayloadStore, stored_payloads
+from cifharvest.sinks.payloads import PayloadStore, stored_for
 from cifharvest.sources.landed import Landed
 
 
@@ -42,16 +42,18 @@ class HarvestRunner:
 
     def store_payloads(self, run_ids: list[str] | None = None, mode: str | None = None) -> None:
         """Structure files of normal runs; images and XY exports of runs that ask."""
-        runs = self._runs(run_ids, mode)
-        parts = [stored_payloads(self.landed.payloads, normal_runs(runs), "cif"),
-                 stored_payloads(self.landed.payloads, runs.filter("download_ppimg"), "image"),
-                 stored_payloads(self.landed.payloads, runs.filter("get_xy_export"), "xy")]
-        rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
-        self.payloads.write(rows)
+        runs = self._runs(run_ids, mode).select("run_id", "mode", "anions", "num_elements",
+                                                 "download_ppimg", "get_xy_export")
+        wanted = (normal_runs(runs).withColumn("kind", F.lit("cif"))
+                  .unionByName(runs.filter("download_ppimg").withColumn("kind", F.lit("image")))
+                  .unionByName(runs.filter("get_xy_export").withColumn("kind", F.lit("xy")))
+                  .select("run_id", "anions", "num_elements", "kind"))
+        self.payloads.write(stored_for(self.landed.payloads, wanted))
 
     def write_rejects(self, run_ids: list[str] | None = None) -> None:
         runs = self._runs(run_ids).select("run_id")
-        (rejected_chunks(self.landed.properties).join(runs, "run_id", "left_semi").write
+        (rejected_chunks(self.landed.properties).join(runs, "run_id", "left_semi")
+         .hint("rebalance", "run_id").write
          .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id")
          .parquet(f"{self.root}/rejected_chunks"))
 

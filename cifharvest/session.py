@@ -29,6 +29,9 @@ def build_session(app_name: str = "cifharvest", master: str = "local[*]",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Formula reduction is CPU-heavy per row: keep small shuffles spread
+        # over the cores instead of coalescing them into one partition.
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.ui.enabled", "false")

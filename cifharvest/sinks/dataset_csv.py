@@ -21,7 +21,8 @@ class DatasetCsv:
         self.spark, self.root = spark, root.rstrip("/")
 
     def write(self, rows: DataFrame) -> None:
-        (rows.select("id", "CollectionCode", "StructuredFormula", "reduced_formula", "run_id").write
+        (rows.select("id", "CollectionCode", "StructuredFormula", "reduced_formula", "run_id")
+         .hint("rebalance", "run_id").write
          .mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**CSV_OPTIONS)
          .partitionBy("run_id").csv(self.root))
 

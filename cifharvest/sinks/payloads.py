@@ -11,16 +11,23 @@ STORE_COLUMNS = ["run_id", "id", "path", "content"]
 
 
 def stored_payloads(payloads: DataFrame, runs: DataFrame, kind: str) -> DataFrame:
-    """Status-200 responses of one kind, one per (run, id): the latest
-    received (ties: larger response_id), with its artifact path.  Landed
-    copies collapse because they tie on both keys and are identical."""
-    ok = payloads.filter((F.col("kind") == kind) & (F.col("status") == 200))
-    w = Window.partitionBy("run_id", "id").orderBy(F.col("received_at").desc(), F.col("response_id").desc())
+    """Status-200 responses of one kind for the given runs; see :func:`stored_for`."""
+    return stored_for(payloads, runs.select("run_id", "anions", "num_elements", F.lit(kind).alias("kind")))
+
+
+def stored_for(payloads: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Status-200 responses of the (run, kind) pairs in ``wanted``, one per
+    (run, kind, id): the latest received (ties: larger response_id), with
+    its artifact path.  Landed copies collapse because they tie on both keys
+    and are identical.  ``wanted`` holds run configurations (run_id, anions,
+    num_elements, kind) and is broadcast; the payloads are scanned once."""
+    folders = F.broadcast(wanted.select("run_id", "kind",
+                                        run_folder(F.col("anions"), F.col("num_elements")).alias("folder")))
+    ok = payloads.filter(F.col("status") == 200).join(folders, ["run_id", "kind"])
+    w = Window.partitionBy("run_id", "kind", "id").orderBy(F.col("received_at").desc(), F.col("response_id").desc())
     latest = ok.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
-    folders = runs.select("run_id", run_folder(F.col("anions"), F.col("num_elements")).alias("folder"))
-    return (latest.join(folders, "run_id")
-            .select("run_id", "id", F.lit(kind).alias("kind"),
-                    artifact_path(F.col("folder"), F.lit(kind), F.col("id")).alias("path"), "content"))
+    return latest.select("run_id", "id", "kind", artifact_path(F.col("folder"), F.col("kind"), F.col("id")).alias("path"),
+                         "content")
 
 
 class PayloadStore:
@@ -30,7 +37,9 @@ class PayloadStore:
         self.spark, self.root = spark, root.rstrip("/")
 
     def write(self, rows: DataFrame) -> None:
-        (rows.select("run_id", "kind", "id", "path", "content").write
+        # Rebalance on the partition columns: each (run, kind) folder gets few
+        # files, and AQE splits a run holding a large share of the rows.
+        (rows.select("run_id", "kind", "id", "path", "content").hint("rebalance", "run_id", "kind").write
          .mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id", "kind").parquet(self.root))
 
