@@ -139,6 +139,25 @@ class Harvest:
         return (rows.groupBy("id").agg(latest.alias("r"))
                 .select("id", "r.run_id", "r.CollectionCode", "r.StructuredFormula", "r.reduced_formula"))
 
+    def formula_drift(self) -> DataFrame:
+        """Attached property rows whose reduced formula differs from the
+        catalogue's for the same id.
+
+        Property lines carry no id and are matched to ids by position, so a
+        reordered response is silently mislabelled; comparing each attached
+        formula with the catalogue entry of its id exposes such chunks.  Both
+        sides are reduced where their rows are produced, then joined on id.
+        """
+        catalog = with_reduced(spread_scan(self.landed.catalog).select("id", "StructuredFormula"), self.en_map,
+                               out="catalog_reduced").withColumnRenamed("StructuredFormula", "catalog_formula")
+        props = self.reduced_properties.select(
+            "run_id", "id", F.col("StructuredFormula").alias("property_formula"),
+            F.col("reduced_formula").alias("property_reduced"))
+        return (props.join(catalog, "id")
+                .filter(~F.col("property_reduced").eqNullSafe(F.col("catalog_reduced")))
+                .select("run_id", "id", "catalog_formula", "property_formula", "catalog_reduced",
+                        "property_reduced"))
+
     def resume_after_stop(self) -> DataFrame:
         """Pending ids of each normal run that it did not store."""
         return self.pending.join(self.stored_cif_ids, ["run_id", "id"], "left_anti")

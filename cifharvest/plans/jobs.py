@@ -65,6 +65,10 @@ def dataset_latest_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return _h(spark, data_dir).dataset_latest_per_id()
 
 
+def formula_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _h(spark, data_dir).formula_drift()
+
+
 def null_fill_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     return _h(spark, data_dir).null_fill()
 
