@@ -70,8 +70,10 @@ class Harvest:
     def reduced_properties(self) -> DataFrame:
         """Property rows with their reduced formula, computed where the rows
         are produced (spread over the cores) rather than after a join."""
-        return with_reduced(self.properties.select("run_id", "id", "CollectionCode", "StructuredFormula"),
-                            self.en_map)
+        return self._reduced(self.properties)
+
+    def _reduced(self, props: DataFrame) -> DataFrame:
+        return with_reduced(props.select("run_id", "id", "CollectionCode", "StructuredFormula"), self.en_map)
 
     @cached_property
     def explicit_ids(self) -> DataFrame:
@@ -116,8 +118,9 @@ class Harvest:
         """Test-mode dataset: resolved ids of each test run left-joined to its
         property rows, one row per distinct value; without ``keep_invalid``
         ids with no valid reduced formula are dropped."""
+        # Keep test-run rows before reducing: the reduction is the costly part.
         test = test_runs(self.landed.runs).select("run_id")
-        props = self.reduced_properties.join(test, "run_id", "left_semi")
+        props = self._reduced(self.properties.join(test, "run_id", "left_semi"))
         rows = self.test_driving_ids.join(props, ["run_id", "id"], "left")
         if not keep_invalid:
             rows = rows.filter(F.col("reduced_formula").isNotNull())

@@ -346,8 +346,10 @@ def payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = Landed.load(spark, data_dir)
     checked = reports.payload_checks(landed.payloads)
     out = fresh_output_dir(spark, "payload-validation")
-    checked.write.partitionBy("valid").parquet(out)
-    back = spark.read.parquet(out)
+    (checked.select("response_id", "run_id", "id", "kind", "content", "reason", "valid")
+     .write.partitionBy("valid").parquet(out))
+    back = spark.read.schema("response_id bigint, run_id string, id string, kind string, content binary, "
+                             "reason string, valid boolean").parquet(out)
     return back.select("response_id", "run_id", "id", "kind", "valid", "reason")
 
 
