@@ -171,15 +171,21 @@ def with_element_amounts(df: DataFrame, formula: str, en_map: str, out: str = "a
     return evaluate_once(df.drop(fold_col, items_col), out)
 
 
-def with_reduced_formula(df: DataFrame, amounts: str, en_map: str, out: str = "reduced_formula") -> DataFrame:
+def with_reduced_formula(df: DataFrame, amounts: str, en_map: str, out: str = "reduced_formula",
+                         drop_map: bool = False) -> DataFrame:
     """Add ``out``: the canonical reduced formula from an amounts column made
-    by :func:`with_element_amounts` (null where that column is null or empty)."""
+    by :func:`with_element_amounts` (null where that column is null or empty).
+    With ``drop_map`` the ``en_map`` column is dropped as soon as it is used."""
     en = F.col(en_map)
     ord_col, red_col, pg_col = f"__{out}_ord", f"__{out}_red", f"__{out}_pg"
     df = df.withColumn(ord_col, F.array_sort(F.transform(F.col(amounts), lambda x: F.struct(
         F.try_element_at(en, x["sym"]).isNull().alias("no_en"),
         F.try_element_at(en, x["sym"]).alias("en"),
         x["sym"].alias("sym"), x["amt"].alias("amt")))))
+    # The element map is not needed past the ordering; dropping it here keeps
+    # it from being copied through every later projection.
+    if drop_map:
+        df = df.drop(en_map)
     ordered = F.col(ord_col)
     fractional = F.exists(ordered, lambda x: x["amt"] != F.floor(x["amt"]))
     as_fraction = F.array_join(F.transform(ordered, lambda x: F.concat(x["sym"], _fmt_amount(x["amt"]))), "")
@@ -216,7 +222,8 @@ def with_reduced_formula(df: DataFrame, amounts: str, en_map: str, out: str = "r
 def with_reduced_from_text(df: DataFrame, formula: str, en_map: str, out: str = "reduced_formula") -> DataFrame:
     """Add ``out``: reduced formula straight from a formula text column."""
     tmp = f"__{out}_amounts"
-    return with_reduced_formula(with_element_amounts(df, formula, en_map, tmp), tmp, en_map, out).drop(tmp)
+    return with_reduced_formula(with_element_amounts(df, formula, en_map, tmp), tmp, en_map, out,
+                                drop_map=True).drop(tmp)
 
 
 def brackets_balanced(formula: Column) -> Column:

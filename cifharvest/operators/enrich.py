@@ -13,7 +13,7 @@ DATASET_COLUMNS = ["run_id", "id", "CollectionCode", "StructuredFormula", "reduc
 def with_reduced(df: DataFrame, en_map: Column, formula: str = "StructuredFormula",
                  out: str = "reduced_formula") -> DataFrame:
     """Add the reduced formula of ``formula`` (null when it does not reduce)."""
-    return with_reduced_from_text(df.withColumn("_en", en_map), formula, "_en", out).drop("_en")
+    return with_reduced_from_text(df.withColumn("_en", en_map), formula, "_en", out)
 
 
 def enrich_left_join(hits: DataFrame, props: DataFrame) -> DataFrame:
