@@ -40,11 +40,9 @@ def test_idnums_extraction(spark):
     assert got[1] == [(0, "1")]
     assert [t for _, t in got[2]] == ["007", "-1", "1.0", "abc", "１２", "5", "6"]
     assert 3 not in got and 4 not in got
-    ids = sorted((r.response_id, r.id) for r in search.union_search_results(df).select("id", F.lit(0).alias("x"),
-                                                                                      "run_id").withColumn(
-        "response_id", F.lit(0)).collect())
-    kept = [i for _, i in ids]
-    assert sorted(kept) == sorted(["1", "2", "3", "1", "007", "5", "6", "8"])
+    # Accepted pages only (status 200 with an XML content type), digit tokens only.
+    kept = sorted(r.id for r in search.union_search_results(df).collect())
+    assert kept == sorted(["1", "2", "3", "1", "007", "5", "6", "8"])
 
 
 def test_ledger_trimming_and_missing_file(spark, tmp_path):
