@@ -11,8 +11,10 @@ STORE_COLUMNS = ["run_id", "id", "path", "content"]
 
 
 def stored_payloads(payloads: DataFrame, runs: DataFrame, kind: str) -> DataFrame:
-    """Status-200 responses of one kind for the given runs; see :func:`stored_for`."""
-    return stored_for(payloads, runs.select("run_id", "anions", "num_elements", F.lit(kind).alias("kind")))
+    """Status-200 responses of one kind for the given runs; see :func:`stored_for`.
+    The kind is filtered on the scan itself, so Parquet skips other kinds."""
+    return stored_for(payloads.filter(F.col("kind") == kind),
+                      runs.select("run_id", "anions", "num_elements", F.lit(kind).alias("kind")))
 
 
 def stored_for(payloads: DataFrame, wanted: DataFrame) -> DataFrame:
