@@ -119,7 +119,7 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, id_col: str = "doc_
     tokens = staged(tokenised(docs, tokenizer_file, id_col, text), "token-ids")
     totals = tokens.groupBy("part").agg(F.sum("doc_tokens").alias("n"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
+    offsets = staged(totals.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first")), "offsets")
     placed = tokens.join(offsets, "part").select(id_col, (F.col("first") + F.col("before")).alias("at"), "doc_tokens", "ids")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
