@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cifharvest.session import fresh_output_dir
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:

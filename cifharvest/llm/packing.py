@@ -17,7 +17,7 @@ from cifharvest.llm.common import blocks, raw_texts, staged
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 TOKENIZER = "word_bpe_49k.json"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 
 
 class WordEncoder:

@@ -51,7 +51,7 @@ class ToxicityModel:
 
     def scores(self, texts: list[bytes], known: dict[str, tuple[int, ...]]) -> np.ndarray:
         """Scores from 0 to 1; ``known`` remembers words between calls."""
-        if len(known) > 500_000:
+        if len(known) > 200_000:
             known.clear()
         sums = np.empty(len(texts))
         for i, text in enumerate(texts):

@@ -42,10 +42,8 @@ def rule_for(host: Column, path: Column, rules: dict[str, str] = RULES) -> Colum
 
 def _entropy(text: Column) -> Column:
     """Bits per character of a host name."""
-    size = F.length(text)
-    marks = string.ascii_lowercase + string.digits + "-."
-    share = [(size - F.length(F.translate(text, m, ""))) / size for m in marks]
-    return F.when(size > 0, -sum((F.when(s > 0, s * F.log2(s)).otherwise(0.0) for s in share), F.lit(0.0))).otherwise(0.0)
+    share = F.transform(F.array_distinct(F.split(text, "")), lambda c: (F.length(text) - F.length(F.replace(text, c, F.lit("")))) / F.length(text))
+    return F.when(F.length(text) > 0, F.aggregate(share, F.lit(0.0), lambda total, s: total - F.when(s > 0, s * F.log2(s)).otherwise(0.0))).otherwise(0.0)
 
 
 def _count(text: Column, marks: str) -> Column:
