@@ -29,7 +29,9 @@ from pyspark.sql import functions as F
 AMOUNT_TYPE = "decimal(18,8)"
 _AMOUNT = r"(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
 TOKEN_PATTERN = rf"[A-Z][a-z]*{_AMOUNT}?|[(\[{{]|[)\]}}]{_AMOUNT}?"
-FORMULA_PATTERN = rf"^[ @]*(?:(?:{TOKEN_PATTERN})[ @]*)+$"
+# Possessive repeats keep the match iterative, so a very long text cannot
+# exhaust the stack.
+FORMULA_PATTERN = rf"^[ @]*+(?:(?:{TOKEN_PATTERN})[ @]*+)++\z"
 
 # Largest difference in electronegativity for which the last two elements are
 # written as one bracketed group (the polyanion rule).
@@ -41,21 +43,14 @@ SPECIAL_FORMULAS = {
     "RbO": "Rb2O2", "O": "O2", "N": "N2", "F": "F2", "Cl": "Cl2", "H": "H2",
 }
 
-# Upper bound on the element table carried to every task as one map value.
-MAX_ELEMENTS = 1000
-
 
 def electronegativity_map(elements: DataFrame) -> Column:
     """A scalar column ``map<symbol, electronegativity>`` of the element table.
 
-    Evaluated once as a scalar subquery; the element table is a fixed
-    reference table, and the guard fails the job if it ever grows past
-    :data:`MAX_ELEMENTS` rather than shipping an unbounded map to every task.
+    Evaluated once as a scalar subquery over the fixed element table.
     """
     m = F.map_from_entries(F.collect_list(F.struct("symbol", "electronegativity")))
-    guarded = F.when(F.size(m) <= MAX_ELEMENTS, m).otherwise(
-        F.raise_error(F.lit("element table larger than expected")))
-    return elements.agg(guarded.alias("en")).scalar()
+    return elements.agg(m.alias("en")).scalar()
 
 
 def evaluate_once(df: DataFrame, name: str) -> DataFrame:

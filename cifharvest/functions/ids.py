@@ -14,7 +14,9 @@ ASCII_DIGITS = r"^[0-9]+$"
 def idnums_tokens(body: Column) -> Column:
     """The whitespace-separated tokens of the first ``idnums`` element
     (Unicode spaces included); empty when there is none."""
-    text = F.regexp_extract(body, IDNUMS_PATTERN, 1)
+    body = F.regexp_replace(body, r"(?s)<!--.*?-->", "")
+    body = F.regexp_replace(body, r"(?s)<!\[CDATA\[(.*?)\]\]>", "$1")
+    text = F.regexp_replace(F.regexp_extract(body, IDNUMS_PATTERN, 1), r"&#(?:32|9|10|13|x20|x9|xA|xD);", " ")
     return F.filter(F.split(text, r"(?U)\s+"), lambda t: t != "")
 
 

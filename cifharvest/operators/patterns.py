@@ -31,14 +31,14 @@ def pattern_requests(runs: DataFrame, driving_ids: DataFrame, excluded_runs: Dat
     ids = driving_ids.select("run_id", "id").distinct().join(excluded_runs, "run_id", "left_anti")
     endpoint = F.concat(F.when(F.col("kind") == "image", F.lit(P.ENDPOINTS["image"]))
                         .otherwise(F.lit(P.ENDPOINTS["xy"])), integer_text(F.col("id")))
-    return (ids.join(F.broadcast(merged), "run_id")
+    return (ids.join(merged, "run_id")
             .select("run_id", "kind", "id", endpoint.alias("endpoint"),
                     P.wire_params(F.col("params")).alias("params")))
 
 
 def artifact_paths(runs: DataFrame, pending: DataFrame, requests: DataFrame) -> DataFrame:
     """(run_id, id, kind, path) for each pending structure file and pattern request."""
-    folders = F.broadcast(runs.select("run_id", run_folder(F.col("anions"), F.col("num_elements")).alias("folder")))
+    folders = runs.select("run_id", run_folder(F.col("anions"), F.col("num_elements")).alias("folder"))
     cif = pending.select("run_id", "id", F.lit("cif").alias("kind"))
     arts = cif.unionByName(requests.select("run_id", "id", "kind"))
     return (arts.join(folders, "run_id")

@@ -17,7 +17,7 @@ _SIGNED_DIGITS = r"^[+-]?[0-9]+$"
 
 def _lines(body: Column) -> Column:
     """Lines of a body split at LF (one CR before it dropped), blank lines removed."""
-    return F.filter(F.split(body, "\r?\n", -1), lambda ln: ~ln.rlike("^ *$"))
+    return F.filter(F.split(body, "\r?\n", -1), lambda ln: ~ln.rlike(r"^ *\z"))
 
 
 def parsed_chunks(properties: DataFrame) -> DataFrame:

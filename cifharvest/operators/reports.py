@@ -108,12 +108,12 @@ def id_token_anomalies(searches: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def late_responses(triage_timed: DataFrame, runs: DataFrame) -> DataFrame:
     """Responses landing at or after the start of the run after their own."""
-    order = Window.orderBy("started_at")  # over the run configurations only
-    nxt = (runs.select("run_id", "started_at")
-           .withColumn("next_run_id", F.lead("run_id").over(order))
-           .withColumn("next_started_at", F.lead("started_at").over(order))
-           .filter(F.col("next_run_id").isNotNull()))
-    return (triage_timed.join(F.broadcast(nxt.select("run_id", "next_run_id", "next_started_at")), "run_id")
+    order = Window.orderBy("started_at")  # over the start times only
+    starts = (runs.groupBy("started_at").agg(F.min("run_id").alias("first_run_id"))
+              .withColumn("next_run_id", F.lead("first_run_id").over(order))
+              .withColumn("next_started_at", F.lead("started_at").over(order)))
+    nxt = runs.select("run_id", "started_at").join(starts, "started_at").filter(F.col("next_run_id").isNotNull())
+    return (triage_timed.join(nxt.select("run_id", "next_run_id", "next_started_at"), "run_id")
             .filter(F.col("received_at") >= F.col("next_started_at"))
             .select("source", "row_id", "run_id", "received_at", "next_run_id"))
 
@@ -168,7 +168,7 @@ def new_entries_per_run(runs: DataFrame, catalog: DataFrame) -> DataFrame:
     cond = ((entries["anion"] == windows["anion"]) & (entries["num_elements"] == windows["num_elements"])
             & (entries["added_at"] < windows["started_at"])
             & (windows["prev_started_at"].isNull() | (entries["added_at"] >= windows["prev_started_at"])))
-    counts = (entries.join(F.broadcast(windows), cond)
+    counts = (entries.join(windows, cond)
               .groupBy(windows["run_id"], windows["anion"], windows["num_elements"])
               .agg(F.count(F.lit(1)).alias("new_entries")))
     return (windows.join(counts, ["run_id", "anion", "num_elements"], "left")
@@ -178,7 +178,7 @@ def new_entries_per_run(runs: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def grid_coverage(runs: DataFrame, catalog: DataFrame, hits: DataFrame, stored_ids: DataFrame,
                   ledger: DataFrame) -> DataFrame:
-    cells = F.broadcast(search_cells(runs))
+    cells = search_cells(runs)
     size = (catalog_by_cell(catalog).join(cells, ["anion", "num_elements"])
             .groupBy("anion", "num_elements").agg(F.count(F.lit(1)).alias("catalogue_entries")))
     found = hits.join(cells, ["anion", "num_elements"]).select("anion", "num_elements", "id").distinct()
@@ -191,7 +191,7 @@ def grid_coverage(runs: DataFrame, catalog: DataFrame, hits: DataFrame, stored_i
 
 
 def pending_by_cell(runs: DataFrame, catalog: DataFrame, ledger: DataFrame) -> DataFrame:
-    cells = F.broadcast(search_cells(runs))
+    cells = search_cells(runs)
     return (catalog_by_cell(catalog).join(cells, ["anion", "num_elements"])
             .join(ledger.select("id"), "id", "left_anti")
             .select("anion", "num_elements", "id"))
@@ -225,7 +225,7 @@ def run_summary(runs: DataFrame, ledger: DataFrame, hits: DataFrame, distinct_hi
     assigned = (ledger.select("first_logged_at", starts.alias("_starts"))
                 .select(first_run.alias("run_id")).filter(F.col("run_id").isNotNull())
                 .groupBy("run_id").agg(F.count(F.lit(1)).alias("_k")))
-    cumulative = Window.orderBy("started_at").rowsBetween(Window.unboundedPreceding, 0)  # over runs only
+    cumulative = Window.orderBy("started_at").rangeBetween(Window.unboundedPreceding, 0)  # over runs only
     ledger_ids = (runs.select("run_id", "started_at").join(assigned, "run_id", "left")
                   .withColumn("n", F.sum(F.coalesce("_k", F.lit(0))).over(cumulative).cast("long"))
                   .select("run_id", F.lit("ledger_ids").alias("metric"), F.lit("").alias("group_key"), "n"))

@@ -47,12 +47,15 @@ def payload_index(payloads: DataFrame, with_size: bool = False) -> DataFrame:
     """One narrow row per payload response: landed copies removed, content
     reduced to its outcome (and byte length) before the dedupe shuffle."""
     cols = [F.col(c) for c in ("response_id", "run_id", "id", "kind", "status", "received_at")]
-    cols.append(payload_outcome().alias("outcome"))
-    if with_size:
-        cols.append(F.length("content").cast("long").alias("n_bytes"))
     # Copies are identical in every column, so distinct() keeps one per
     # response_id, as a hash aggregate on the narrow columns.
-    return payloads.select(*cols).distinct()
+    if with_size:
+        return payloads.select(*cols, payload_outcome().alias("outcome"),
+                               F.length("content").cast("long").alias("n_bytes")).distinct()
+    # Only a refused structure file needs its content read, to tell a quota stop.
+    refused = F.coalesce((F.col("kind") == "cif") & (F.col("status") == 403), F.lit(False))
+    by_status = payloads.filter(~refused).select(*cols, property_outcome().alias("outcome"))
+    return by_status.union(payloads.filter(refused).select(*cols, payload_outcome().alias("outcome"))).distinct()
 
 
 def landing_dedupe(payloads: DataFrame) -> DataFrame:

@@ -23,8 +23,8 @@ def stored_for(payloads: DataFrame, wanted: DataFrame) -> DataFrame:
     its artifact path.  Landed copies collapse because they tie on both keys
     and are identical.  ``wanted`` holds run configurations (run_id, anions,
     num_elements, kind) and is broadcast; the payloads are scanned once."""
-    folders = F.broadcast(wanted.select("run_id", "kind",
-                                        run_folder(F.col("anions"), F.col("num_elements")).alias("folder")))
+    folders = wanted.select("run_id", "kind",
+                                        run_folder(F.col("anions"), F.col("num_elements")).alias("folder"))
     ok = payloads.filter(F.col("status") == 200).join(folders, ["run_id", "kind"])
     w = Window.partitionBy("run_id", "kind", "id").orderBy(F.col("received_at").desc(), F.col("response_id").desc())
     latest = ok.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)

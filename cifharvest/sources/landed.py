@@ -11,15 +11,10 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from cifharvest.schemas import LANDED_SCHEMAS
 
-# Configuration tables (runs, elements) are broadcast to joins only while they
-# stay below this many rows; beyond it the planner's own join choice applies.
-CONFIG_BROADCAST_ROWS = 100_000
-
 
 @dataclass
 class Landed:
@@ -28,7 +23,6 @@ class Landed:
     spark: SparkSession
     path: str | None = None
     frames: dict[str, DataFrame] = field(default_factory=dict)
-    _bounded: dict[str, bool] = field(default_factory=dict)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Landed":
@@ -64,11 +58,8 @@ class Landed:
         return reader.parquet(f"{self.path}/{name}.parquet*")
 
     def _config(self, name: str) -> DataFrame:
-        df = self.table(name)
-        if name not in self._bounded:
-            n = df.limit(CONFIG_BROADCAST_ROWS + 1).count()
-            self._bounded[name] = n <= CONFIG_BROADCAST_ROWS
-        return F.broadcast(df) if self._bounded[name] else df
+        """A configuration table; the planner broadcasts it by its size."""
+        return self.table(name)
 
     @property
     def catalog(self) -> DataFrame:
