@@ -16,7 +16,7 @@ WINDOW_WORDS = 35
 ANCHOR_WORDS = 8
 HASH_BYTES = 6
 BASE = 0x9E3779B97F4A7C15
-PIECE = "doc {id}, text_key long, anchor long, start int, windows binary"
+PIECE = "doc {id}, text_key long, anchor long, start int, repeated int, windows binary"
 FOUND = "doc {id}, text_key long, start int, repeated int"
 
 
@@ -87,7 +87,22 @@ def _repeated(anchor: np.ndarray, bounds: np.ndarray, windows: np.ndarray) -> np
     again = np.zeros(len(keys), bool)
     again[order] = np.r_[same, False] | np.r_[False, same]
     bits = np.where(again, 1 << (np.arange(len(keys)) - bounds[:-1][piece]), 0)
-    return np.add.reduceat(bits, bounds[:-1]) if len(bits) else np.zeros(0, np.int64)
+    return np.bincount(piece, bits, len(sizes)).astype(np.int64)
+
+
+def _copies(bounds: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which pieces equal an earlier one, and which equal any other.
+
+    Windows of one piece overlap, so the first, the last and their number tell
+    all its words.
+    """
+    keys = windows[bounds[:-1]] * np.uint64(BASE) ^ windows[bounds[1:] - 1] + np.diff(bounds).astype(np.uint64)
+    order = np.argsort(keys, kind="stable")
+    same = keys[order[1:]] == keys[order[:-1]]
+    later, shared = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
+    later[order] = np.r_[False, same]
+    shared[order] = np.r_[False, same] | np.r_[same, False]
+    return later, shared
 
 
 def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
@@ -97,7 +112,10 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
     One row per piece with a repeated window: ``doc`` (the id), ``text_key``,
     ``start`` and the bit mask ``repeated`` over the windows from there on.
     Every window is hashed and compared with all others of its anchor, which
-    one shuffle brings together.
+    one shuffle brings together.  Of equal pieces in a block of texts only one
+    goes there; the others are known to repeat and are dealt out evenly, so a
+    passage repeated without end does not fill one task.  ``docs`` must give
+    its rows in the same order when a task runs again, as written tables do.
     """
     most = 31 + min(ANCHOR_WORDS, window) - 1
     if window > most:
@@ -107,24 +125,31 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
         for block in blocks(batches, text):
             if found := pieces(raw_texts(block, text), window):
                 which, anchor, start, bounds, hashes = found
+                later, shared = _copies(bounds, hashes)
+                sizes = np.diff(bounds)
+                known = np.where(shared, (1 << sizes) - 1, 0)
+                keys = block.column("text_key").to_numpy()[which]
+                anchor = np.where(later, keys ^ start * np.int64(BASE >> 1), anchor)
+                hashes = hashes[np.repeat(~later, sizes)]
+                bounds = np.r_[0, np.cumsum(np.where(later, 0, sizes))]
                 data = np.ascontiguousarray(hashes.view(np.uint8).reshape(-1, 8)[:, 8 - HASH_BYTES:])
                 packed = pa.Array.from_buffers(pa.binary(), len(which), [
                     None, pa.py_buffer((bounds * HASH_BYTES).astype(np.int32)), pa.py_buffer(data)])
                 rows = pa.array(which)
                 yield pa.RecordBatch.from_arrays(
-                    [block.column(id_col).take(rows), block.column("text_key").take(rows), pa.array(anchor),
-                     pa.array(start.astype(np.int32)), packed], ["doc", "text_key", "anchor", "start", "windows"])
+                    [block.column(id_col).take(rows), pa.array(keys), pa.array(anchor), pa.array(start.astype(np.int32)),
+                     pa.array(known.astype(np.int32)), packed], ["doc", "text_key", "anchor", "start", "repeated", "windows"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def judged(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-            if rows.num_rows < 2:
+            if not rows.num_rows:
                 return
             anchor = rows.column("anchor").to_numpy()
             texts = rows.column("windows").to_pylist()
             bounds = np.r_[0, np.cumsum([len(t) // HASH_BYTES for t in texts])]
             hashes = np.zeros((bounds[-1], 8), np.uint8)
             hashes[:, :HASH_BYTES] = np.frombuffer(b"".join(texts), np.uint8).reshape(-1, HASH_BYTES)
-            masks = _repeated(anchor, bounds, hashes.view(np.uint64).ravel())
+            masks = rows.column("repeated").to_numpy() | _repeated(anchor, bounds, hashes.view(np.uint64).ravel())
             hit = pa.array(masks != 0)
             out = rows.select(["doc", "text_key", "start"]).append_column("repeated", pa.array(masks.astype(np.int32)))
             yield from out.filter(hit).combine_chunks().to_batches()

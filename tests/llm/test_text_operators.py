@@ -25,7 +25,7 @@ def texts():
     lines = [" ".join(rng.choices(words, k=rng.randint(1, 30))) for _ in range(40)]
     shared = " ".join(rng.choices(words, k=60))
     made = ["\n".join(rng.choices(lines, k=rng.randint(1, 9))) for _ in range(30)]
-    made += [shared, "x " + shared + "\ny", shared, "a b " * 60, "", None, "  \n ", "one", " ".join(rng.choices(words, k=5000))]
+    made += [shared, "x " + shared + "\ny", shared, "a b " * 60, "b a " * 70, "", None, "  \n ", "one", " ".join(rng.choices(words, k=5000))]
     return made
 
 
