@@ -26,13 +26,31 @@ def literal_map(d: dict[str, str]) -> Column:
 
 def overrides(json_text: Column) -> Column:
     """``map<string,string>`` of a JSON object's members; an empty map for
-    malformed JSON or JSON that is not an object.  Non-string values keep the
-    text they were written with; null members are dropped."""
-    is_object = F.coalesce(F.json_object_keys(json_text).isNotNull(), F.lit(False))
-    parsed = F.from_json(json_text, "map<string,string>")
-    empty = F.create_map().cast("map<string,string>")
-    return F.when(is_object & parsed.isNotNull(), F.map_filter(parsed, lambda k, v: v.isNotNull())) \
-        .otherwise(empty)
+    malformed JSON or JSON that is not an object.
+
+    A repeated key keeps its last value, and null members are dropped.  Strings
+    and integers keep their text; other numbers are their shortest decimal.
+    """
+    # A parser stops after the first value.  Text after it cannot complete a
+    # list and an object alike, so one of these two fails.
+    strict = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+    listed = F.from_json(F.concat(F.lit("["), json_text, F.lit("]")), "array<map<string,string>>", strict)
+    nested = F.from_json(F.concat(F.lit('{"v":'), json_text, F.lit("}")), "struct<v:map<string,string>>", strict)["v"]
+    whole = json_text.rlike(r"^\s*\{") & (F.size(listed) == 1) & nested.isNotNull()
+    members = F.map_entries(nested)
+    last = F.filter(members, lambda m, i: ~F.exists(F.slice(members, i + 2, F.size(members)), lambda n: n["key"] == m["key"]))
+    given = F.filter(last, lambda m: m["value"].isNotNull())
+    shown = F.transform(given, lambda m: F.struct(m["key"], _plain_number(m["key"], m["value"], json_text)))
+    return F.when(whole, F.map_from_entries(shown)).otherwise(F.create_map().cast("map<string,string>"))
+
+
+def _plain_number(key: Column, value: Column, json_text: Column) -> Column:
+    """A number that the parser wrote with an exponent as a plain decimal; quoted text stays."""
+    tight = F.regexp_replace(json_text, r'"\s*:\s*"', '":"')
+    quoted = tight.contains(F.concat(F.lit('"'), key, F.lit('":"'), value, F.lit('"')))
+    exponent = value.rlike(r"^-?[0-9]\.[0-9]+E-?[0-9]+$") & ~quoted
+    digits = F.regexp_replace(value.try_cast("decimal(38,18)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
+    return F.when(exponent, F.coalesce(digits, value)).otherwise(value)
 
 
 def merged(defaults: Column, given: Column) -> Column:

@@ -16,31 +16,12 @@ def with_reduced(df: DataFrame, en_map: Column, formula: str = "StructuredFormul
     return with_reduced_from_text(df.withColumn("_en", en_map), formula, "_en", out)
 
 
-def enrich_left_join(hits: DataFrame, props: DataFrame) -> DataFrame:
-    """Every hit left-joined to its run's property rows by exact id; repeated
-    keys multiply, hits without a property row get nulls."""
-    return (hits.select("run_id", "id")
-            .join(props.select("run_id", "id", "CollectionCode", "StructuredFormula"),
-                  ["run_id", "id"], "left"))
-
-
-def split_invalid(props: DataFrame, en_map: Column) -> tuple[DataFrame, DataFrame]:
-    """(kept, rejects): property rows whose formula reduces, and the rest."""
-    rows = with_reduced(props, en_map)
-    return rows.filter(F.col("reduced_formula").isNotNull()), rows.filter(F.col("reduced_formula").isNull())
-
-
-def drop_invalid_formulas(props: DataFrame, en_map: Column) -> DataFrame:
-    return split_invalid(props, en_map)[0].select(*DATASET_COLUMNS)
-
-
-def null_fill_properties(driving: DataFrame, props: DataFrame, excluded_runs: DataFrame) -> DataFrame:
+def null_fill_properties(driving: DataFrame, props: DataFrame, runs: DataFrame, excluded_runs: DataFrame) -> DataFrame:
     """For runs with driving ids but no property row at all: each distinct
     driving id with every property null.  ``excluded_runs`` are left out."""
-    with_rows = props.select("run_id").distinct()
-    ids = (driving.select("run_id", "id").distinct()
-           .join(with_rows, "run_id", "left_anti")
-           .join(excluded_runs, "run_id", "left_anti"))
+    bare = (runs.select("run_id").join(props.select("run_id").distinct(), "run_id", "left_anti")
+            .join(excluded_runs, "run_id", "left_anti"))
+    ids = driving.select("run_id", "id").join(bare, "run_id").distinct()
     return ids.select("run_id", "id", F.lit(None).cast("bigint").alias("CollectionCode"),
                       F.lit(None).cast("string").alias("StructuredFormula"),
                       F.lit(None).cast("string").alias("reduced_formula"))

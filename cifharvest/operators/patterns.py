@@ -25,10 +25,9 @@ def merge_pattern_params(runs: DataFrame) -> DataFrame:
 
 def pattern_requests(runs: DataFrame, driving_ids: DataFrame, excluded_runs: DataFrame) -> DataFrame:
     """One request per (run, kind, distinct driving id) with endpoint and wire
-    params.  The per-run parameter rows (at most two per run) are broadcast,
-    so a run holding a large share of ids causes no skewed join partition."""
-    merged = merge_pattern_params(runs)
-    ids = driving_ids.select("run_id", "id").distinct().join(excluded_runs, "run_id", "left_anti")
+    params.  Excluded runs leave the small run table before it meets the ids."""
+    merged = merge_pattern_params(runs.join(excluded_runs, "run_id", "left_anti"))
+    ids = driving_ids.select("run_id", "id").distinct()
     endpoint = F.concat(F.when(F.col("kind") == "image", F.lit(P.ENDPOINTS["image"]))
                         .otherwise(F.lit(P.ENDPOINTS["xy"])), integer_text(F.col("id")))
     return (ids.join(merged, "run_id")

@@ -20,24 +20,24 @@ def _lines(body: Column) -> Column:
     return F.filter(F.split(body, "\r?\n", -1), lambda ln: ~ln.rlike(r"^ *\z"))
 
 
-def parsed_chunks(properties: DataFrame) -> DataFrame:
-    """Status-200 chunks with a body: (chunk_id, run_id, ids, header, data)."""
+def parsed_chunks(properties: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Status-200 chunks with a body: (chunk_id, run_id, ids, header, data) and the columns ``keep``."""
     ok = properties.filter((F.col("status") == 200) & F.col("body").isNotNull())
-    with_lines = ok.select("chunk_id", "run_id", "ids", _lines(F.col("body")).alias("_l"))
+    with_lines = ok.select("chunk_id", "run_id", "ids", *keep, _lines(F.col("body")).alias("_l"))
     return with_lines.select(
-        "chunk_id", "run_id", "ids",
+        "chunk_id", "run_id", "ids", *keep,
         F.split(F.try_element_at("_l", F.lit(1)), "\t", -1).alias("header"),
         F.slice("_l", 2, F.greatest(F.size("_l") - 1, F.lit(0))).alias("data"))
 
 
-def validate_chunk_counts(properties: DataFrame) -> DataFrame:
+def validate_chunk_counts(properties: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """(chunk_id, run_id, n_ids, n_rows, accepted) per status-200 chunk with a body."""
-    return parsed_chunks(properties).select(
+    return parsed_chunks(properties, keep).select(
         "chunk_id", "run_id", F.size("ids").alias("n_ids"), F.size("data").alias("n_rows"),
-        (F.size("ids") == F.size("data")).alias("accepted"))
+        (F.size("ids") == F.size("data")).alias("accepted"), *keep)
 
 
-def _field(fields: Column, header: Column, name: str) -> Column:
+def field_of(fields: Column, header: Column, name: str) -> Column:
     idx = F.array_position(header, name).cast("int")
     return F.when(idx > 0, F.nullif(F.try_element_at(fields, idx), F.lit("")))
 
@@ -45,7 +45,7 @@ def _field(fields: Column, header: Column, name: str) -> Column:
 def _explode_data(chunks: DataFrame, keep: list[str]) -> DataFrame:
     exploded = chunks.select(*keep, "header", F.posexplode("data").alias("line_no", "_line"))
     fields = F.split("_line", "\t", -1)
-    return exploded.select(*keep, "line_no", *[_field(fields, F.col("header"), n).alias(n)
+    return exploded.select(*keep, "line_no", *[field_of(fields, F.col("header"), n).alias(n)
                                                   for n in PROPERTY_NAMES])
 
 
@@ -87,12 +87,6 @@ def attach_ids_by_position(properties: DataFrame, runs: DataFrame) -> DataFrame:
                        F.get("ids", F.col("line_no")).alias("id"), "CollectionCode", "StructuredFormula")
 
 
-def union_property_chunks(properties: DataFrame, runs: DataFrame) -> DataFrame:
-    """All id-attached property rows of every run, repeats kept."""
-    return attach_ids_by_position(properties, runs).select(
-        "run_id", "id", "CollectionCode", "StructuredFormula")
-
-
 def rejected_chunks(properties: DataFrame) -> DataFrame:
     """Chunks that yield no rows, with the reason: network_error, http_error,
     no_body or count_mismatch."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cifharvest.functions.ids import idnums_tokens, is_ascii_digits
 from cifharvest.operators.common import normal_runs
 from cifharvest.operators.search import catalog_by_cell, search_cells, search_grid
-from cifharvest.operators.triage import OK, QUOTA, search_outcome
+from cifharvest.operators.triage import NETWORK_ERROR, OK, QUOTA, search_outcome
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
@@ -247,3 +247,32 @@ def run_summary(runs: DataFrame, ledger: DataFrame, hits: DataFrame, distinct_hi
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.filter(F.col("n") > 0)
+
+
+def run_throughput(timed_triage: DataFrame) -> DataFrame:
+    """Responses landed per run and minute: answered, failed among them, and unanswered."""
+    outcome = F.col("outcome")
+    return (timed_triage.groupBy("run_id", F.date_trunc("minute", "received_at").alias("minute"))
+            .agg(F.count_if(outcome != NETWORK_ERROR).alias("responses"),
+                 F.count_if(~outcome.isin(OK, NETWORK_ERROR)).alias("failed"),
+                 F.count_if(outcome == NETWORK_ERROR).alias("unanswered")))
+
+
+def repeated_downloads(payloads: DataFrame, reruns: DataFrame) -> DataFrame:
+    """Structure files whose bytes an earlier response had already delivered.
+
+    Only digests are shuffled.  The earliest response of each digest comes from
+    a partial aggregation, so one error page saved for many ids is no hot group.
+    """
+    def files(responses: DataFrame, source: str) -> DataFrame:
+        ok = responses.filter((F.col("kind") == "cif") & (F.col("status") == 200) & F.col("content").isNotNull())
+        return ok.select(F.lit(source).alias("source"), "response_id", "run_id", "id", "received_at",
+                         F.sha2("content", 256).alias("digest"), F.length("content").cast("long").alias("bytes")).distinct()
+
+    landed = files(payloads, "payload").union(files(reruns, "rerun"))
+    first = (landed.groupBy("digest").agg(F.min(F.struct("received_at", "source", "response_id", "id")).alias("first"),
+                                          F.count("*").alias("n")).filter("n > 1"))
+    again = (F.col("source") != F.col("first.source")) | (F.col("response_id") != F.col("first.response_id"))
+    return landed.join(first, "digest").filter(again).select(
+        "source", "response_id", "run_id", "id", F.col("first.source").alias("first_source"),
+        F.col("first.response_id").alias("first_response_id"), (F.col("id") == F.col("first.id")).alias("same_id"), "bytes")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cifharvest.functions.formula import electronegativity_map
+from cifharvest.functions.paths import artifact_path, run_folder
 from cifharvest.operators import ledger as ledger_ops
 from cifharvest.operators import search, triage
 from cifharvest.operators.common import normal_runs, spread_scan, test_runs
@@ -25,8 +26,9 @@ from cifharvest.sources.landed import Landed
 class Harvest:
     """Derived tables and dataset plans of one landed harvest."""
 
-    def __init__(self, landed: Landed):
-        self.landed = landed
+    def __init__(self, landed: Landed, stored: DataFrame | None = None):
+        """``stored`` holds typed ledger rows that count beside the landed ledger."""
+        self.landed, self.stored = landed, stored
 
     @cached_property
     def en_map(self):
@@ -43,7 +45,11 @@ class Harvest:
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return ledger_ops.ledger_scan(self.landed.ledger_lines)
+        lines = self.landed.ledger_lines
+        if self.stored is not None:
+            lines = lines.unionByName(self.stored.filter(F.col("kind") == "cif").select(
+                F.col("id").alias("line"), "run_id", F.col("received_at").alias("logged_at")))
+        return ledger_ops.ledger_scan(lines)
 
     @cached_property
     def distinct_hits(self) -> DataFrame:
@@ -107,9 +113,9 @@ class Harvest:
         """Normal-mode dataset of every run not stopped by the quota: each hit
         occurrence of a pending id joined to its property rows, rows with a
         formula that does not reduce dropped."""
-        hits = (self.normal_hits.join(self.quota_runs, "run_id", "left_anti")
-                .join(normal_runs(self.landed.runs).select("run_id", "started_at"), "run_id"))
-        pending_hits = ledger_ops.held_before(hits, self.ledger).select("run_id", "id")
+        # Stopped runs leave the small run table first, so hits are not shuffled by run.
+        runs = normal_runs(self.landed.runs).select("run_id", "started_at").join(self.quota_runs, "run_id", "left_anti")
+        pending_hits = ledger_ops.held_before(self.hits.join(runs, "run_id"), self.ledger).select("run_id", "id")
         valid = self.reduced_properties.filter(F.col("reduced_formula").isNotNull())
         rows = pending_hits.join(valid, ["run_id", "id"]).select(*DATASET_COLUMNS)
         return rows.distinct() if dedupe else rows
@@ -127,40 +133,49 @@ class Harvest:
         return rows.select(*DATASET_COLUMNS).distinct()
 
     def null_fill(self) -> DataFrame:
-        return null_fill_properties(self.driving_ids, self.properties, self.quota_runs)
+        return null_fill_properties(self.driving_ids, self.properties, self.landed.runs, self.quota_runs)
 
     def enrich_left_join(self) -> DataFrame:
         props = self.properties.select("run_id", "id", "CollectionCode", "StructuredFormula")
         return self.normal_hits.select("run_id", "id").join(props, ["run_id", "id"], "left")
 
-    def dataset_latest_per_id(self) -> DataFrame:
-        """Each id's row from the latest normal run whose dataset holds it."""
-        rows = self.harvest_dataset().join(
-            normal_runs(self.landed.runs).select("run_id", "started_at"), "run_id")
-        latest = F.max(F.struct("started_at", "run_id", "CollectionCode", "StructuredFormula",
-                                "reduced_formula"))
-        return (rows.groupBy("id").agg(latest.alias("r"))
-                .select("id", "r.run_id", "r.CollectionCode", "r.StructuredFormula", "r.reduced_formula"))
-
     def formula_drift(self) -> DataFrame:
         """Attached property rows whose reduced formula differs from the
         catalogue's for the same id.
 
         Property lines carry no id and are matched to ids by position, so a
         reordered response is silently mislabelled; comparing each attached
-        formula with the catalogue entry of its id exposes such chunks.  Both
-        sides are reduced where their rows are produced, then joined on id.
+        formula with the catalogue entry of its id exposes such chunks.  Only
+        pairs whose texts differ are reduced.
         """
-        catalog = with_reduced(spread_scan(self.landed.catalog).select("id", "StructuredFormula"), self.en_map,
-                               out="catalog_reduced").withColumnRenamed("StructuredFormula", "catalog_formula")
-        props = self.reduced_properties.select(
-            "run_id", "id", F.col("StructuredFormula").alias("property_formula"),
-            F.col("reduced_formula").alias("property_reduced"))
-        return (props.join(catalog, "id")
+        catalog = self.landed.catalog.select("id", F.col("StructuredFormula").alias("catalog_formula"))
+        props = self.properties.select("run_id", "id", F.col("StructuredFormula").alias("property_formula"))
+        pairs = props.join(catalog, "id").filter(~F.col("property_formula").eqNullSafe(F.col("catalog_formula")))
+        pairs = with_reduced(pairs, self.en_map, "catalog_formula", "catalog_reduced")
+        return (with_reduced(pairs, self.en_map, "property_formula", "property_reduced")
                 .filter(~F.col("property_reduced").eqNullSafe(F.col("catalog_reduced")))
                 .select("run_id", "id", "catalog_formula", "property_formula", "catalog_reduced",
                         "property_reduced"))
 
+    def complete_search_dataset(self) -> DataFrame:
+        """Every entry each normal run found, in the ledger or not, with its
+        latest properties and structure file from any run.
+
+        ``accepted`` is false where the entry has no valid formula.
+        """
+        received = self.landed.properties.select("chunk_id", "received_at")
+        props = self.properties.join(received, "chunk_id").groupBy("id").agg(F.max(F.struct(
+            "received_at", "chunk_id", "pos", "CollectionCode", "StructuredFormula")).alias("p"))
+        found = self.distinct_hits.select("run_id", "id")
+        latest = with_reduced(props.select("id", "p.CollectionCode", "p.StructuredFormula"), self.en_map)
+        folders = self.landed.runs.select("run_id", run_folder(F.col("anions"), F.col("num_elements")).alias("folder"))
+        files = (self.landed.payloads.filter((F.col("kind") == "cif") & (F.col("status") == 200))
+                 .select("run_id", "id", "received_at", "response_id").join(folders, "run_id")
+                 .groupBy("id").agg(F.max(F.struct("received_at", "response_id", "folder")).alias("f"))
+                 .select("id", artifact_path(F.col("f.folder"), F.lit("cif"), F.col("id")).alias("cif_path")))
+        return (found.join(latest, "id", "left").join(files, "id", "left")
+                .withColumn("accepted", F.col("reduced_formula").isNotNull()))
+
     def resume_after_stop(self) -> DataFrame:
         """Pending ids of each normal run that it did not store."""
         return self.pending.join(self.stored_cif_ids, ["run_id", "id"], "left_anti")

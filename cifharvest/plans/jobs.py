@@ -11,10 +11,12 @@ from cifharvest.operators import catalog as cat
 from cifharvest.operators import ledger as led
 from cifharvest.operators import patterns, properties as props, reports, search, triage
 from cifharvest.operators.common import spread_scan
+from cifharvest.operators.custom_properties import custom_property_rows
 from cifharvest.plans.harvest import Harvest
+from cifharvest.plans.resume import ResumableHarvest
 from cifharvest.plans.runner import HarvestRunner
 from cifharvest.session import fresh_output_dir
-from cifharvest.sinks.dataset_csv import DatasetCsv
+from cifharvest.sinks.dataset_csv import DATASET_SCHEMA, DatasetCsv
 from cifharvest.sinks.ledger_store import LedgerStore
 from cifharvest.sinks.payloads import PayloadStore, STORE_COLUMNS, stored_for, stored_payloads
 from cifharvest.sources.landed import Landed
@@ -29,6 +31,17 @@ def _catalog(h: Harvest) -> DataFrame:
     return spread_scan(h.landed.catalog)
 
 
+def _set_apart(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` with a folder each for accepted and rejected ones; read them back."""
+    out = fresh_output_dir(rows.sparkSession, name)
+    rows.write.partitionBy("accepted").parquet(out)
+    return rows.sparkSession.read.schema(rows.schema).parquet(out).select(rows.columns)
+
+
+def _accepted(rows: DataFrame, name: str) -> DataFrame:
+    return _set_apart(rows, name).filter("accepted")
+
+
 # --- datasets -------------------------------------------------------------
 
 def harvest_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +75,9 @@ def write_dataset_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_latest_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _h(spark, data_dir).dataset_latest_per_id()
+    """Merge every run into a kept current dataset and return it."""
+    runner = HarvestRunner(Landed.load(spark, data_dir), fresh_output_dir(spark, "current-dataset"))
+    return runner.update_current().drop("started_at")
 
 
 def formula_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +93,30 @@ def enrich_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_invalid_formulas_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the property rows, those whose formula does not reduce apart, and return the valid ones."""
+    rows = _h(spark, data_dir).reduced_properties
+    return _accepted(rows.withColumn("accepted", F.col("reduced_formula").isNotNull()), "valid-formulas").drop("accepted")
+
+
+def complete_search_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each run's complete dataset as CSV, found ids without a valid formula apart."""
+    rows = _accepted(_h(spark, data_dir).complete_search_dataset(), "complete-rows").drop("accepted")
+    datasets = DatasetCsv(spark, fresh_output_dir(spark, "complete-datasets"), f"{DATASET_SCHEMA}, cif_path string")
+    datasets.write(rows)
+    return datasets.read()
+
+
+def custom_property_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the rows of runs with their own properties, rejected chunks and rows apart; return the valid rows."""
     h = _h(spark, data_dir)
-    return h.reduced_properties.filter(F.col("reduced_formula").isNotNull())
+    chunks = h.landed.table("custom_property_responses")
+    props.rejected_chunks(chunks).write.parquet(fresh_output_dir(spark, "custom-rejected-chunks"))
+    return _accepted(custom_property_rows(spread_scan(chunks), h.en_map), "custom-properties").drop("accepted")
+
+
+def resumable_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all normal runs on one store, each resuming from the ledger written there."""
+    return ResumableHarvest(Landed.load(spark, data_dir), fresh_output_dir(spark, "resumable")).run()
 
 
 # --- search side ----------------------------------------------------------
@@ -177,7 +214,10 @@ def project_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_chunk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return props.validate_chunk_counts(Landed.load(spark, data_dir).properties)
+    """Write the verdict on every chunk, rejected chunks in a folder of their own with their bodies."""
+    chunks = Landed.load(spark, data_dir).properties
+    judged = props.validate_chunk_counts(chunks, keep=("body",))
+    return _set_apart(judged.withColumn("body", F.when(~F.col("accepted"), F.col("body"))), "chunk-counts").drop("body")
 
 
 def attach_ids_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,6 +381,16 @@ def late_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.late_responses(timed, landed.runs)
 
 
+def run_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    landed = Landed.load(spark, data_dir)
+    return reports.run_throughput(triage.response_triage(landed.searches, landed.properties, landed.payloads, with_time=True))
+
+
+def payload_dedupe_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    landed = Landed.load(spark, data_dir)
+    return reports.repeated_downloads(landed.payloads, landed.table("rerun_payload_responses"))
+
+
 def payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate stored payloads; invalid ones are written to a quarantine folder."""
     landed = Landed.load(spark, data_dir)

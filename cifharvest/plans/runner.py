@@ -9,6 +9,8 @@ runs it covers, so a rerun of one run leaves the others' output alone.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,20 +21,37 @@ from cifharvest.plans.harvest import Harvest
 from cifharvest.sinks.dataset_csv import DatasetCsv
 from cifharvest.sinks.ledger_store import LedgerStore
 from cifharvest.sinks.payloads import PayloadStore, stored_for
+from cifharvest.sinks.versioned import VersionedTable
 from cifharvest.sources.landed import Landed
 
 
+CURRENT_SCHEMA = ("id string, run_id string, started_at timestamp, CollectionCode bigint, "
+                  "StructuredFormula string, reduced_formula string")
+
+
 class HarvestRunner:
-    """Writes the outputs of one landed harvest below ``root``."""
+    """Writes the outputs of one landed harvest below ``root``.
+
+    The ledger kept there counts as well as the landed one: a run skips what
+    earlier runs on the same root had stored when it started.
+    """
 
     def __init__(self, landed: Landed, root: str):
         self.landed, self.root = landed, root.rstrip("/")
-        self.harvest = Harvest(landed)
         spark = landed.spark
         self.payloads = PayloadStore(spark, f"{self.root}/payloads")
         self.datasets = DatasetCsv(spark, f"{self.root}/datasets")
         self.lookups = DatasetCsv(spark, f"{self.root}/lookups")
         self.ledger = LedgerStore(spark, f"{self.root}/ledger")
+        self.current = VersionedTable(spark, f"{self.root}/current", CURRENT_SCHEMA)
+
+    def harvest(self, run_ids: list[str] | None = None) -> Harvest:
+        """The plans over the landed tables and the kept ledger, reading only the given runs' chunks and pages."""
+        landed = self.landed
+        if run_ids is not None:
+            own = {t: landed.table(t).filter(F.col("run_id").isin(run_ids)) for t in ("property_responses", "search_responses")}
+            landed = replace(landed, frames={**landed.frames, **own})
+        return Harvest(landed, self.ledger.typed())
 
     def _runs(self, run_ids: list[str] | None, mode: str | None = None) -> DataFrame:
         runs = self.landed.runs
@@ -59,11 +78,23 @@ class HarvestRunner:
 
     def write_datasets(self, run_ids: list[str] | None = None, dedupe: bool = False) -> None:
         runs = self._runs(run_ids).select("run_id")
-        self.datasets.write(self.harvest.harvest_dataset(dedupe).join(runs, "run_id", "left_semi"))
+        self.datasets.write(self.harvest(run_ids).harvest_dataset(dedupe).join(runs, "run_id", "left_semi"), runs)
+
+    def update_current(self, run_ids: list[str] | None = None) -> DataFrame:
+        """Merge the runs' rows into the current dataset, one row per id, later runs winning.
+
+        What these runs had put there before is replaced; the other runs' rows stay."""
+        runs = normal_runs(self._runs(run_ids)).select("run_id", "started_at")
+        new = self.harvest(run_ids).harvest_dataset().join(runs, "run_id")
+        kept = self.current.read().join(runs, "run_id", "left_anti")
+        row = F.struct("started_at", "run_id", "CollectionCode", "StructuredFormula", "reduced_formula")
+        merged = kept.unionByName(new).groupBy("id").agg(F.max(row).alias("r"))
+        return self.current.replace(merged.select("id", "r.run_id", "r.started_at", "r.CollectionCode",
+                                                  "r.StructuredFormula", "r.reduced_formula"))
 
     def write_lookups(self, run_ids: list[str] | None = None) -> None:
         runs = test_runs(self._runs(run_ids)).select("run_id")
-        self.lookups.write(self.harvest.lookup_dataset().join(runs, "run_id", "left_semi"))
+        self.lookups.write(self.harvest(run_ids).lookup_dataset().join(runs, "run_id", "left_semi"), runs)
 
     def append_ledger(self) -> DataFrame:
         """Record stored structure files not yet in the ledger; last step of a run."""
@@ -71,7 +102,7 @@ class HarvestRunner:
                   .join(self.landed.payloads.select("run_id", "id", "kind", "received_at", "response_id",
                                                     "status"),
                         ["run_id", "id", "kind"]))
-        delta = ledger_append(self.harvest.ledger, stored, self.ledger.typed())
+        delta = ledger_append(self.harvest().ledger, stored, self.ledger.typed())
         return self.ledger.append(delta)
 
     def run(self, run_ids: list[str] | None = None, dedupe: bool = False) -> DataFrame:

@@ -42,7 +42,13 @@ HARVEST_RUNS = _struct(
 CHEM_ELEMENTS = _struct(("symbol", S), ("atomic_number", I),
                         ("electronegativity", T.DecimalType(3, 2)))
 
+CUSTOM_PROPERTY_RESPONSES = _struct(
+    ("chunk_id", L), ("run_id", S), ("property_list", T.ArrayType(S)), ("ids", T.ArrayType(S)),
+    ("status", I), ("body", S), ("received_at", TS))
+
 LANDED_SCHEMAS = {
+    "rerun_payload_responses": PAYLOAD_RESPONSES,
+    "custom_property_responses": CUSTOM_PROPERTY_RESPONSES,
     "catalog_entries": CATALOG_ENTRIES,
     "search_responses": SEARCH_RESPONSES,
     "property_responses": PROPERTY_RESPONSES,

@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from cifharvest.operators.ledger import ledger_compaction
+from cifharvest.sinks.versioned import VersionedTable
 
 TYPED_SCHEMA = "id string, kind string, run_id string, first_logged_at timestamp"
 
 
+def compacted_ledger(spark: SparkSession, root: str) -> VersionedTable:
+    """The compacted ledger kept below ``root``, typed and one id per line."""
+    return VersionedTable(spark, root, TYPED_SCHEMA, text_column="id")
+
+
 def compact_ledger(lines: DataFrame, root: str) -> DataFrame:
-    """Write the compacted ledger to ``root/typed`` and ``root/text`` and only
-    then mark it current with ``root/_CURRENT``; readers ignore a version
-    without the marker, so the old ledger stays in force until the new one is
-    complete.  Returns the typed rows as read back."""
-    spark = lines.sparkSession
-    root = root.rstrip("/")
-    ledger_compaction(lines).write.mode("error").parquet(f"{root}/typed")
-    typed = spark.read.schema(TYPED_SCHEMA).parquet(f"{root}/typed")
-    typed.select("id").write.mode("error").text(f"{root}/text")
-    spark.range(1).select(F.lit("typed").alias("value")).write.mode("error").text(f"{root}/_CURRENT")
-    return typed
+    """Replace the compacted ledger below ``root`` once the new one is complete; returns its typed rows."""
+    return compacted_ledger(lines.sparkSession, root).replace(ledger_compaction(lines))

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 LANDED = ["catalog_entries", "search_responses", "property_responses", "payload_responses",
-          "ledger_lines", "harvest_runs", "chem_elements"]
+          "ledger_lines", "harvest_runs", "chem_elements", "rerun_payload_responses"]
 
 
 def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:

@@ -4,8 +4,9 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from cifharvest.functions.params import ENDPOINTS, IMAGE_DEFAULTS, XY_DEFAULTS
+from cifharvest.functions.params import ENDPOINTS, IMAGE_DEFAULTS, XY_DEFAULTS, overrides
 from cifharvest.plans import jobs
 from cifharvest.reference_sql import reference_sql
 from compare import duck
@@ -71,3 +72,13 @@ def test_pattern_requests(case):
     got = Counter((r.run_id, r.kind, r.id, r.endpoint, tuple(sorted(r.params.items())))
                   for r in jobs.pattern_requests(spark, sf_dir).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("text, want", [
+    ('{"width": 1.50, "xmax": 9e1, "xstep": 5e-4, "plot": "5.0E-4", "color": true}',
+     {"width": "1.5", "xmax": "90.0", "xstep": "0.0005", "plot": "5.0E-4", "color": "true"}),
+    ("{'width': 500}", {}), ('{"width": 500} junk', {}), ('{"width": 500}] junk', {}), ('{"width": 500}} junk', {}),
+    ('{"width": 1, "width": 2}', {"width": "2"}), ('{"width": 1, "width": null}', {}), ('[{"width": 1}]', {}), (None, {})])
+def test_overrides(spark, text, want):
+    row = spark.createDataFrame([(text,)], "t string").select(overrides(F.col("t")).alias("o")).first()
+    assert row.o == want
