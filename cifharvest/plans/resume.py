@@ -16,9 +16,9 @@ from cifharvest.sources.landed import Landed
 class ResumableHarvest:
     """Replays the landed normal runs, in order of their start, on the store below ``root``.
 
-    Each run reads the ledger that earlier ones wrote there, stores its
-    structure files and then adds its own ledger batch; its report comes last
-    and marks it as finished.  A new session on the same root goes on with the
+    Each run judges its ids by the ledger that earlier ones wrote there, stores
+    its structure files, then adds its own ledger batch and is marked as
+    finished.  A new session on the same root goes on with the
     first unfinished run, and repeating a run rewrites only its own output.
     """
 
@@ -37,7 +37,7 @@ class ResumableHarvest:
     def run(self, runs: int | None = None) -> DataFrame:
         """Finish all runs, or the next ``runs`` unfinished ones, and return the report."""
         order = [r["run_id"] for r in normal_runs(self.landed.runs).orderBy("started_at", "run_id").select("run_id").collect()]
-        finished = {r["batch"] for r in self.report().select("batch").distinct().collect()}
+        finished = {r["batch"] for r in read_or_empty(self.spark, f"{self.root}/finished", "batch int").collect()}
         if not finished:
             carried = trimmed_lines(self.landed.ledger_lines.filter(F.col("run_id").isNull()))
             self._write(carried.select("id", "run_id").distinct(), "ledger", 0)
@@ -53,13 +53,13 @@ class ResumableHarvest:
         own = F.col("run_id") == run_id
         found = union_search_results(self.landed.searches.filter(own)).select("id").distinct()
         held = self.ledger().filter(F.col("batch") < batch).select("id", F.col("run_id").alias("stored_by"), F.lit(True).alias("held"))
-        wanted = found.join(held, "id", "left_anti")
         files = self.landed.payloads.filter(own & (F.col("kind") == "cif") & (F.col("status") == 200))
-        self.payloads.write(stored_payloads(files.join(wanted, "id", "left_semi"), self.landed.runs, "cif"))
-        stored = files.select("id").distinct().join(wanted, "id", "left_semi")
-        self._write(stored.withColumn("run_id", F.lit(run_id)), "ledger", batch)
-        now = self.ledger().filter(F.col("batch") == batch).select("id", F.lit(True).alias("now"))
-        state = F.when(F.col("held"), "skipped").when(F.col("now"), "stored").otherwise("open")
-        self._write(found.join(held, "id", "left").join(now, "id", "left").select(
-            F.lit(run_id).alias("run_id"), "id", state.alias("state"),
-            F.when(F.col("now"), run_id).otherwise(F.col("stored_by")).alias("stored_by")), "report", batch)
+        landed = files.select("id", F.lit(True).alias("landed")).distinct()
+        state = F.when(F.col("held"), "skipped").when(F.col("landed"), "stored").otherwise("open")
+        judged = found.join(held, "id", "left").join(landed, "id", "left").withColumn("state", state)
+        self._write(judged.select(F.lit(run_id).alias("run_id"), "id", "state", F.when(
+            F.col("state") == "stored", run_id).otherwise(F.col("stored_by")).alias("stored_by")), "report", batch)
+        stored = self.report().filter((F.col("batch") == batch) & (F.col("state") == "stored")).select("id", "run_id")
+        self.payloads.write(stored_payloads(files.join(stored.select("id"), "id", "left_semi"), self.landed.runs, "cif"))
+        self._write(stored, "ledger", batch)
+        self.spark.range(1).select(F.lit(batch).alias("batch")).write.mode("append").parquet(f"{self.root}/finished")
