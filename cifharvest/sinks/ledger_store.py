@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cifharvest.schemas import TYPED_LEDGER
+from cifharvest.sinks.versioned import no_rows
 
 
 class LedgerStore:
@@ -30,7 +31,7 @@ class LedgerStore:
         except AnalysisException as err:
             if err.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.spark.createDataFrame([], TYPED_LEDGER)
+            return no_rows(self.spark, TYPED_LEDGER)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as a new batch and return that batch as read back.

@@ -7,6 +7,13 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """An empty table that the optimiser recognises, so it removes joins and unions with it."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(1).filter(F.lit(False)).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -16,7 +23,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return no_rows(spark, schema)
 
 
 class VersionedTable:
@@ -36,13 +43,13 @@ class VersionedTable:
     def read(self) -> DataFrame:
         current = self._current()
         if current is None:
-            return self.spark.createDataFrame([], self.schema)
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/data/{current}")
 
     def read_text(self) -> DataFrame:
         """The current version's lines (``value``)."""
         current = self._current()
-        return self.spark.read.text(f"{self.root}/text/{current}") if current else self.spark.createDataFrame([], "value string")
+        return self.spark.read.text(f"{self.root}/text/{current}") if current else no_rows(self.spark, "value string")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as the next version, make it current and read it back."""
