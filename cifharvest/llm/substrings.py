@@ -10,11 +10,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cifharvest.llm.common import blocks, raw_texts, text_key
+from cifharvest.llm.common import blocks, raw_texts, staged, text_key
 
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 8
 HASH_BYTES = 6
+#: An anchor with more pieces than this, and more than this share of all, is split.
+FREQUENT_PIECES, FREQUENT_SHARE = 20_000, 1e-6
 BASE = 0x9E3779B97F4A7C15
 PIECE = "doc {id}, text_key long, anchor long, start int, repeated int, windows binary"
 FOUND = "doc {id}, text_key long, start int, repeated int"
@@ -105,6 +107,52 @@ def _copies(bounds: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.nda
     return later, shared
 
 
+def frequent_anchors(docs: DataFrame, text: str, window: int) -> np.ndarray:
+    """Anchors with more pieces than one task should compare, sorted.
+
+    ``FREQUENT_SHARE`` bounds their number to a million, whatever the input.
+    Anchors met once among a million pieces cannot reach that share, so they
+    are left out before the shuffle.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def summed(seen: list[np.ndarray]) -> pa.RecordBatch:
+            anchors, times = np.unique(np.concatenate(seen), return_counts=True)
+            often = times > 1
+            return pa.RecordBatch.from_arrays([pa.array([None, *anchors[often].tolist()], pa.int64()),
+                                               pa.array(np.r_[times.sum(), times[often]])], ["anchor", "n"])
+
+        seen, held = [], 0
+        for block in blocks(batches, text):
+            if found := pieces(raw_texts(block, text), window):
+                seen.append(found[1])
+                held += len(found[1])
+                if held * FREQUENT_SHARE >= 1:
+                    yield summed(seen)
+                    seen, held = [], 0
+        if seen:
+            yield summed(seen)
+
+    counts = docs.select(text).mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    counts = staged(counts.filter((F.col("n") > FREQUENT_PIECES) | F.col("anchor").isNull()), "frequent-anchors")
+    total = counts.filter("anchor is null").agg(F.sum("n")).first()[0] or 0
+    often = counts.filter(F.col("anchor").isNotNull() & (F.col("n") > total * FREQUENT_SHARE)).select("anchor")
+    return np.sort(often.toArrow().column("anchor").to_numpy())
+
+
+def _split_frequent(found: tuple[np.ndarray, ...], frequent: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Cut the pieces of frequent anchors into single windows, each its own anchor."""
+    which, anchor, start, bounds, windows = found
+    often = np.isin(anchor, frequent)
+    if not often.any():
+        return found
+    times = np.where(often, np.diff(bounds), 1)
+    row = np.repeat(np.arange(len(which)), times)
+    step = np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
+    first = bounds[:-1][row] + step
+    own = np.where(often[row], windows[first].view(np.int64), anchor[row])
+    return which[row], own, start[row] + step, np.r_[first, bounds[-1]], windows
+
+
 def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
                      window: int = WINDOW_WORDS) -> DataFrame:
     """Where windows of ``window`` words start that also start elsewhere in ``docs``.
@@ -114,17 +162,20 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
     Every window is hashed and compared with all others of its anchor, which
     one shuffle brings together.  Of equal pieces in a block of texts only one
     goes there; the others are known to repeat and are dealt out evenly, so a
-    passage repeated without end does not fill one task.  ``docs`` must give
-    its rows in the same order when a task runs again, as written tables do.
+    passage repeated without end does not fill one task.  Pieces around a short
+    phrase that very many texts share are cut into windows, which meet by their
+    own hashes.  ``docs`` must give its rows in the same order when a task runs
+    again, as written tables do.
     """
     most = 31 + min(ANCHOR_WORDS, window) - 1
     if window > most:
         raise ValueError(f"windows have at most {most} words")
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_anchors(docs, text, window))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, text):
             if found := pieces(raw_texts(block, text), window):
-                which, anchor, start, bounds, hashes = found
+                which, anchor, start, bounds, hashes = _split_frequent(found, frequent.value)
                 later, shared = _copies(bounds, hashes)
                 sizes = np.diff(bounds)
                 known = np.where(shared, (1 << sizes) - 1, 0)

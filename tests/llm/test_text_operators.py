@@ -29,7 +29,12 @@ def texts():
     return made
 
 
-def test_repeated_passages(spark, texts):
+@pytest.mark.parametrize("frequent", [20_000, 2])
+def test_repeated_passages(spark, texts, monkeypatch, frequent):
+    monkeypatch.setattr(substrings, "FREQUENT_PIECES", frequent)
+    phrase = "one phrase that all of these texts do share "
+    texts = texts + [f"{' '.join(f'a{i}x{j}' for j in range(30))} {phrase * (i % 3 + 1)} {' '.join(f'b{i % 7}x{j}' for j in range(40))}"
+                     for i in range(20)]
     words = [(t or "").encode().split() for t in texts]
     seen = {}
     for ws in words:
