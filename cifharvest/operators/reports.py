@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cifharvest.functions.ids import idnums_tokens, is_ascii_digits
 from cifharvest.operators.common import normal_runs
 from cifharvest.operators.search import catalog_by_cell, search_cells, search_grid
-from cifharvest.operators.triage import NETWORK_ERROR, OK, QUOTA, search_outcome
+from cifharvest.operators.triage import NETWORK_ERROR, OK, QUOTA, landing_dedupe, search_outcome
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
@@ -123,8 +123,8 @@ XY_LINE = rf"^[ \t]*{_NUMBER}(?:[ \t]+|[ \t]*,[ \t]*){_NUMBER}[ \t]*$"
 
 
 def payload_checks(payloads: DataFrame) -> DataFrame:
-    """Status-200 responses (copies once) with ``valid`` and ``reason``."""
-    ok = payloads.filter(F.col("status") == 200).dropDuplicates(["response_id"])
+    """Status-200 responses (with ``place``; copies once) with ``valid`` and ``reason``."""
+    ok = landing_dedupe(payloads.filter(F.col("status") == 200))
     c = F.col("content")
     text = c.cast("string")
     utf8 = c.isNotNull() & F.is_valid_utf8(text)
@@ -141,10 +141,6 @@ def payload_checks(payloads: DataFrame) -> DataFrame:
     return ok.withColumn("valid", valid).withColumn("reason", reason)
 
 
-def payload_validation(payloads: DataFrame) -> DataFrame:
-    return payload_checks(payloads).select("response_id", "run_id", "id", "kind", "valid", "reason")
-
-
 def incomplete_searches(searches: DataFrame, runs: DataFrame) -> DataFrame:
     """Cells of normal runs with at least one page that never came back usable."""
     pages = (searches.join(normal_runs(runs).select("run_id"), "run_id", "left_semi")

@@ -7,9 +7,11 @@ page that is not XML), ``quota_exceeded`` (the structure-file download limit),
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cifharvest.session import fresh_output_dir
+
 OK, BAD_TYPE, QUOTA, HTTP_ERROR, NETWORK_ERROR = (
     "ok", "bad_content_type", "quota_exceeded", "http_error", "network_error")
 
@@ -58,10 +60,25 @@ def payload_index(payloads: DataFrame, with_size: bool = False) -> DataFrame:
     return by_status.union(payloads.filter(refused).select(*cols, payload_outcome().alias("outcome"))).distinct()
 
 
+def first_of_each(responses: DataFrame, keys: list[str], *order: Column) -> DataFrame:
+    """One row per ``keys``, the first in ``order``, without moving any content.
+
+    ``responses`` have a ``place``, which is dropped.  Only keys and places are
+    shuffled to find the rows to leave out.  Their places are written first, so
+    that the planner knows how few they are and filters them out on the scan.
+    """
+    spark = responses.sparkSession
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order, "place"))
+    others = responses.withColumn("_rank", rank).filter("_rank > 1").select("place")
+    path = fresh_output_dir(spark, "replaced-rows")
+    others.write.parquet(path)
+    return responses.join(spark.read.schema(others.schema).parquet(path), "place", "left_anti").drop("place")
+
+
 def landing_dedupe(payloads: DataFrame) -> DataFrame:
-    """Payload responses with landed copies removed: one row per response_id.
-    Copies are identical in every column, so any of them may be kept."""
-    return payloads.dropDuplicates(["response_id"])
+    """Payload responses (with ``place``) with landed copies removed: one row per
+    response_id.  Copies are identical in every column, so any of them may be kept."""
+    return first_of_each(payloads, ["response_id"])
 
 
 def quota_runs(payloads: DataFrame) -> DataFrame:

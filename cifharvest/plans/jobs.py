@@ -191,7 +191,7 @@ def ledger_append(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = landed.runs.select("run_id", "anions", "num_elements")
     wanted = (runs.withColumn("kind", F.lit("cif")).unionByName(runs.withColumn("kind", F.lit("image")))
               .unionByName(runs.withColumn("kind", F.lit("xy"))))
-    store.write(stored_for(landed.payloads, wanted))
+    store.write(stored_for(landed.placed_payloads, wanted))
     ledger = LedgerStore(spark, f"{root}/ledger")
     return ledger.append(led.ledger_append(h.ledger, landed.payloads, ledger.typed()))
 
@@ -312,7 +312,7 @@ def artifact_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def _store(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     landed = Landed.load(spark, data_dir)
     store = PayloadStore(spark, fresh_output_dir(spark, f"store-{kind}"))
-    store.write(stored_payloads(landed.payloads, landed.runs, kind))
+    store.write(stored_payloads(landed.placed_payloads, landed.runs, kind))
     return store.read(kind).select(*STORE_COLUMNS)
 
 
@@ -365,7 +365,7 @@ def landing_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the deduplicated payload table and return it as read back."""
     landed = Landed.load(spark, data_dir)
     out = fresh_output_dir(spark, "payloads-dedupe")
-    triage.landing_dedupe(landed.payloads).write.parquet(out)
+    triage.landing_dedupe(landed.placed_payloads).write.parquet(out)
     from cifharvest.schemas import PAYLOAD_RESPONSES
     return spark.read.schema(PAYLOAD_RESPONSES).parquet(out)
 
@@ -394,7 +394,7 @@ def payload_dedupe_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate stored payloads; invalid ones are written to a quarantine folder."""
     landed = Landed.load(spark, data_dir)
-    checked = reports.payload_checks(landed.payloads)
+    checked = reports.payload_checks(landed.placed_payloads)
     out = fresh_output_dir(spark, "payload-validation")
     (checked.select("response_id", "run_id", "id", "kind", "content", "reason", "valid")
      .write.partitionBy("valid").parquet(out))

@@ -53,7 +53,7 @@ class ResumableHarvest:
         own = F.col("run_id") == run_id
         found = union_search_results(self.landed.searches.filter(own)).select("id").distinct()
         held = self.ledger().filter(F.col("batch") < batch).select("id", F.col("run_id").alias("stored_by"), F.lit(True).alias("held"))
-        files = self.landed.payloads.filter(own & (F.col("kind") == "cif") & (F.col("status") == 200))
+        files = self.landed.placed_payloads.filter(own & (F.col("kind") == "cif") & (F.col("status") == 200))
         landed = files.select("id", F.lit(True).alias("landed")).distinct()
         state = F.when(F.col("held"), "skipped").when(F.col("landed"), "stored").otherwise("open")
         judged = found.join(held, "id", "left").join(landed, "id", "left").withColumn("state", state)

@@ -67,7 +67,7 @@ class HarvestRunner:
                   .unionByName(runs.filter("download_ppimg").withColumn("kind", F.lit("image")))
                   .unionByName(runs.filter("get_xy_export").withColumn("kind", F.lit("xy")))
                   .select("run_id", "anions", "num_elements", "kind"))
-        self.payloads.write(stored_for(self.landed.payloads, wanted))
+        self.payloads.write(stored_for(self.landed.placed_payloads, wanted))
 
     def write_rejects(self, run_ids: list[str] | None = None) -> None:
         runs = self._runs(run_ids).select("run_id")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cifharvest.functions.paths import artifact_path, run_folder
+from cifharvest.operators.triage import first_of_each
 
 STORE_COLUMNS = ["run_id", "id", "path", "content"]
 
@@ -20,14 +21,13 @@ def stored_payloads(payloads: DataFrame, runs: DataFrame, kind: str) -> DataFram
 def stored_for(payloads: DataFrame, wanted: DataFrame) -> DataFrame:
     """Status-200 responses of the (run, kind) pairs in ``wanted``, one per
     (run, kind, id): the latest received (ties: larger response_id), with
-    its artifact path.  Landed copies collapse because they tie on both keys
-    and are identical.  ``wanted`` holds run configurations (run_id, anions,
-    num_elements, kind) and is broadcast; the payloads are scanned once."""
+    its artifact path.  ``payloads`` have a ``place``, so that landed copies
+    count once.  ``wanted`` holds run configurations (run_id, anions,
+    num_elements, kind)."""
     folders = wanted.select("run_id", "kind",
-                                        run_folder(F.col("anions"), F.col("num_elements")).alias("folder"))
+                            run_folder(F.col("anions"), F.col("num_elements")).alias("folder"))
     ok = payloads.filter(F.col("status") == 200).join(folders, ["run_id", "kind"])
-    w = Window.partitionBy("run_id", "kind", "id").orderBy(F.col("received_at").desc(), F.col("response_id").desc())
-    latest = ok.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
+    latest = first_of_each(ok, ["run_id", "kind", "id"], F.desc("received_at"), F.desc("response_id"))
     return latest.select("run_id", "id", "kind", artifact_path(F.col("folder"), F.col("kind"), F.col("id")).alias("path"),
                          "content")
 

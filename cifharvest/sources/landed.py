@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from cifharvest.schemas import LANDED_SCHEMAS
@@ -77,13 +78,19 @@ class Landed:
     def payloads(self) -> DataFrame:
         return self.table("payload_responses")
 
+    @property
+    def placed_payloads(self) -> DataFrame:
+        """The payload responses with ``place``, which tells apart even identical rows."""
+        in_files = F.struct("_metadata.file_path", "_metadata.row_index")
+        return self.payloads.withColumn("place", in_files if self.path else F.monotonically_increasing_id())
+
     @property
     def ledger_lines(self) -> DataFrame:
         return self.table("ledger_lines")
 
     @property
     def runs(self) -> DataFrame:
-        """Run configurations, broadcast once their size is checked."""
+        """Run configurations."""
         return self._config("harvest_runs")
 
     @property

@@ -1,8 +1,11 @@
 """Plan shape: native expressions only, and no window over a whole table."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from cifharvest.operators.triage import first_of_each, landing_dedupe
 from cifharvest.plans import jobs
+from cifharvest.sources.landed import Landed
 
 PLANNED = ["harvest_dataset_dedupe", "pending_ids", "property_chunks", "cif_batches", "catalog_reduced_formulas",
            "polymorph_groups", "sample_ledger_ids", "pattern_requests", "run_summary", "never_downloaded",
@@ -28,6 +31,13 @@ def test_formula_filters_stay_above_the_formula(spark, data_root):
     assert text.count("aggregate(reverse(") == 1
 
 
+def test_only_places_are_shuffled_to_leave_out_copies(spark, data_root):
+    placed = Landed.load(spark, f"{data_root}/sf0.001").placed_payloads
+    for df in (landing_dedupe(placed), first_of_each(placed, ["run_id", "kind", "id"], F.desc("received_at"))):
+        text = plan_text(df)
+        assert "BroadcastHashJoin" in text and "Exchange hashpartitioning" not in text
+
+
 def test_scans_prune_columns(spark, data_root):
     df = jobs.pending_ids(spark, f"{data_root}/sf0.001")
     text = plan_text(df)
