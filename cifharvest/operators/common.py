@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cifharvest.session import fresh_output_dir
+
 NORMAL, TEST = "normal", "test"
 
 # Bits of monotonically_increasing_id() that hold the row number in a partition.
@@ -24,6 +26,14 @@ def spread_scan(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the shared folder and read it back, so that the planner
+    knows its true size."""
+    path = fresh_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def normal_runs(runs: DataFrame) -> DataFrame:
     return runs.filter(F.col("mode") == NORMAL)
 

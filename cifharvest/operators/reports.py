@@ -118,13 +118,12 @@ def late_responses(triage_timed: DataFrame, runs: DataFrame) -> DataFrame:
             .select("source", "row_id", "run_id", "received_at", "next_run_id"))
 
 
-_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
-XY_LINE = rf"^[ \t]*{_NUMBER}(?:[ \t]+|[ \t]*,[ \t]*){_NUMBER}[ \t]*$"
+NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
+XY_LINE = rf"^[ \t]*{NUMBER}(?:[ \t]+|[ \t]*,[ \t]*){NUMBER}[ \t]*$"
 
 
-def payload_checks(payloads: DataFrame) -> DataFrame:
-    """Status-200 responses (with ``place``; copies once) with ``valid`` and ``reason``."""
-    ok = landing_dedupe(payloads.filter(F.col("status") == 200))
+def valid_content() -> Column:
+    """Whether a response's ``content`` is what its ``kind`` promises."""
     c = F.col("content")
     text = c.cast("string")
     utf8 = c.isNotNull() & F.is_valid_utf8(text)
@@ -134,8 +133,13 @@ def payload_checks(payloads: DataFrame) -> DataFrame:
             & (F.substring(c, -2, 2) == F.lit(bytes([0xFF, 0xD9]))))
     xy = utf8 & F.forall(lines, lambda ln: F.regexp_replace(ln, "\r$", "").rlike(XY_LINE))
     kind = F.col("kind")
-    valid = F.coalesce(F.when(kind == "cif", cif).when(kind == "image", jpeg).when(kind == "xy", xy),
-                       F.lit(False))
+    return F.coalesce(F.when(kind == "cif", cif).when(kind == "image", jpeg).when(kind == "xy", xy), F.lit(False))
+
+
+def payload_checks(payloads: DataFrame) -> DataFrame:
+    """Status-200 responses (with ``place``; copies once) with ``valid`` and ``reason``."""
+    ok = landing_dedupe(payloads.filter(F.col("status") == 200))
+    kind, valid = F.col("kind"), valid_content()
     reason = F.when(~valid, F.when(kind == "cif", "not_cif").when(kind == "image", "not_jpeg")
                     .when(kind == "xy", "not_xy").otherwise("unknown_kind"))
     return ok.withColumn("valid", valid).withColumn("reason", reason)

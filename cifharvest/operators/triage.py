@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cifharvest.session import fresh_output_dir
+from cifharvest.operators.common import written
 
 OK, BAD_TYPE, QUOTA, HTTP_ERROR, NETWORK_ERROR = (
     "ok", "bad_content_type", "quota_exceeded", "http_error", "network_error")
@@ -67,12 +67,9 @@ def first_of_each(responses: DataFrame, keys: list[str], *order: Column) -> Data
     shuffled to find the rows to leave out.  Their places are written first, so
     that the planner knows how few they are and filters them out on the scan.
     """
-    spark = responses.sparkSession
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order, "place"))
     others = responses.withColumn("_rank", rank).filter("_rank > 1").select("place")
-    path = fresh_output_dir(spark, "replaced-rows")
-    others.write.parquet(path)
-    return responses.join(spark.read.schema(others.schema).parquet(path), "place", "left_anti").drop("place")
+    return responses.join(written(others, "replaced-rows"), "place", "left_anti").drop("place")
 
 
 def landing_dedupe(payloads: DataFrame) -> DataFrame:

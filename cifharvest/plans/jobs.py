@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cifharvest.operators import catalog as cat
 from cifharvest.operators import ledger as led
-from cifharvest.operators import patterns, properties as props, reports, search, triage
+from cifharvest.operators import patterns, properties as props, reports, search, structures, triage
 from cifharvest.operators.common import spread_scan
 from cifharvest.operators.custom_properties import custom_property_rows
 from cifharvest.plans.harvest import Harvest
@@ -403,6 +403,15 @@ def payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select("response_id", "run_id", "id", "kind", "valid", "reason")
 
 
+def structure_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return structures.structure_table(Landed.load(spark, data_dir).placed_payloads)
+
+
+def pattern_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    landed = Landed.load(spark, data_dir)
+    return structures.pattern_matches(landed.placed_payloads, landed.runs)
+
+
 def cif_size_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = Landed.load(spark, data_dir)
     return reports.cif_size_by_run(triage.payload_index(landed.payloads, with_size=True))
