@@ -28,7 +28,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without later copies of line runs of 50 words or more."""
+    """Each document without later copies of lines and line runs of three words or more."""
     kept = line_runs.remove_repeated_lines(read_table(spark, folder, "documents"))
     return kept.select("doc_id", "text", "n_lines", "n_removed")
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from cifharvest.llm.common import blocks, raw_texts, staged, text_key
 
-MIN_WORDS = 50
+#: Enough to take single boilerplate lines, and to spare one- and two-word lines between unique ones.
+MIN_WORDS = 3
 PLACE = ["doc", "text_key", "pos"]
 
 

@@ -50,8 +50,9 @@ def test_repeated_passages(spark, texts, monkeypatch, frequent):
         assert (got[n].text, got[n].n_words, got[n].n_removed) == (kept, len(ws), len(gone))
 
 
-def test_repeated_lines(spark, texts):
-    got = {r.doc_id: r for r in line_runs.remove_repeated_lines(documents(spark, texts)).collect()}
+@pytest.mark.parametrize("min_words", [50, 3])
+def test_repeated_lines(spark, texts, min_words):
+    got = {r.doc_id: r for r in line_runs.remove_repeated_lines(documents(spark, texts), min_words=min_words).collect()}
     seen = set()
     for n, text in enumerate(texts):
         if text is None:
@@ -62,7 +63,7 @@ def test_repeated_lines(spark, texts):
             total = 0
             for j in range(i, len(lines)):
                 total += len(re.findall(r"\S+", lines[j]))
-                if total >= 50:
+                if total >= min_words:
                     run = tuple(lines[i:j + 1])
                     gone |= set(range(i, j + 1)) if run in seen else set()
                     seen.add(run)
@@ -71,6 +72,13 @@ def test_repeated_lines(spark, texts):
         assert got[n].n_removed == len(gone) and got[n].source == f"s{n % 2}"
 
 
+def test_short_header_stays_only_once(spark):
+    header = "All rights reserved."
+    texts = [f"before {i} x{i}\n{header}\nafter {i} y{i}\nYes." for i in range(30)]
+    got = {r.doc_id: r.text for r in line_runs.remove_repeated_lines(documents(spark, texts)).collect()}
+    assert got == {i: t if i == 0 else t.replace(f"{header}\n", "") for i, t in enumerate(texts)}
+
+
 def test_simhash_groups_and_representatives(spark, texts):
     near = " ".join(f"t{i}" for i in range(900))
     texts = texts + [near, near.replace("t450 ", "other "), near.upper()]
