@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +12,6 @@ from cifharvest.llm.common import staged, text_key
 
 #: Each share is raised to this power: 1 keeps a margin as it is, 0 makes its values equal.
 TEMPERING = {"source": 0.5, "lang": 0.8, "topic": 0.8}
-KEPT_SHARE = 0.7
 TOLERANCE = 0.001
 MAX_WRITES, SWEEPS_PER_WRITE = 10, 4
 
@@ -22,14 +22,16 @@ def topic_of(text: Column) -> Column:
             .when(text.contains(" | "), "table").when(text.contains("@") | text.contains("+1 ("), "contact").otherwise("prose"))
 
 
-def rake(cells: DataFrame, tempering: Mapping[str, float], kept_share: float = KEPT_SHARE) -> DataFrame:
+def rake(cells: DataFrame, tempering: Mapping[str, float], kept_share: float = 1.0) -> DataFrame:
     """Fit the weights of ``cells`` to target margins by iterative proportional fitting.
 
     ``cells`` has a row per combination of the margins' values with its
-    ``tokens``.  Each sweep scales the weights to one margin after the other
-    and cuts a cell at what its tokens can supply, until every margin is within
-    ``TOLERANCE`` or no better fit is found.  Adds ``weight`` (shares of the
-    mix) and ``probability`` (the part of the cell's tokens to keep).
+    ``tokens``.  Each sweep scales the weights to one margin after the other,
+    until every margin is within ``TOLERANCE`` or no better fit is found, which
+    gives a warning.  The mix is then as large as it can be, up to
+    ``kept_share`` of all tokens, with every cell able to supply its weight.
+    Adds ``weight`` (shares of the mix) and ``probability`` (the part of the
+    cell's tokens to keep).
     """
     total = cells.agg(F.sum("tokens")).first()[0]
     if not total:
@@ -39,7 +41,6 @@ def rake(cells: DataFrame, tempering: Mapping[str, float], kept_share: float = K
         scale = margin.agg(F.sum("t")).first()[0]
         margin = margin.select(F.col(name).alias("_value"), (F.col("t") / scale).alias(f"_target_{name}"))
         cells = cells.join(margin, F.col(name).eqNullSafe(F.col("_value")), "left").drop("_value")
-    supply = F.col("tokens") / total / kept_share
     cells = cells.filter("tokens > 0").withColumn("weight", F.col("tokens") / total)
     before = None
     for _ in range(MAX_WRITES):
@@ -50,23 +51,27 @@ def rake(cells: DataFrame, tempering: Mapping[str, float], kept_share: float = K
                 cells = cells.withColumn("_factor", factor).withColumn("weight", F.col("weight") * F.col("_factor"))
                 cells = cells.withColumn(f"_off_{name}", F.abs(F.col("_factor") - 1))
             off = F.greatest(*(F.col(f"_off_{name}") for name in tempering)) if len(tempering) > 1 else F.col(f"_off_{name}")
-            cells = cells.withColumn("weight", F.least("weight", supply)).withColumn("_off", off)
+            cells = cells.withColumn("_off", off)
         cells = staged(cells, "mix-cells")
         worst = cells.agg(F.max("_off")).first()[0]
         if worst <= TOLERANCE or before is not None and worst > 0.99 * before:
             break
         before = worst
-    return cells.select(*tempering, "tokens", "weight", F.least(F.lit(1.0), F.col("weight") / supply).alias("probability"))
+    if worst > TOLERANCE:
+        warnings.warn(f"No mix of these cells meets all targets; the last fit misses one by {worst:.1%} of its share.", stacklevel=2)
+    demand = F.col("weight") * total / F.col("tokens")
+    share = min(kept_share, 1 / cells.agg(F.max(demand)).first()[0])
+    return cells.select(*tempering, "tokens", "weight", F.least(F.lit(1.0), demand * share).alias("probability"))
 
 
-def mix(docs: DataFrame, tempering: Mapping[str, float] = TEMPERING, kept_share: float = KEPT_SHARE,
+def mix(docs: DataFrame, tempering: Mapping[str, float] = TEMPERING, kept_share: float = 1.0,
         id_col: str = "doc_id", text: str = "text", seed: int = 0) -> DataFrame:
     """Sample ``docs`` so that its tokens meet target shares of source, language and topic.
 
     A document stays with its cell's probability, decided by a hash of its id
     and text, so a repeated run keeps the same ones and repeated rows stay or
-    go together.  About ``kept_share`` of all tokens stay; no document is
-    repeated.  Null is a value of its own in every margin; texts without words
+    go together.  No document is repeated, so the scarcest cell limits how many
+    tokens stay; ``kept_share`` can lower their part further.  Null is a value of its own in every margin; texts without words
     weigh nothing and stay.  Adds ``topic`` (unless a margin column of that
     name exists), ``tokens`` (words) and ``probability``.  An empty table gives
     an empty result.  All columns are kept.

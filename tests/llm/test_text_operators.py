@@ -153,6 +153,16 @@ def test_mix_meets_its_targets(spark):
     assert set(docs.columns) < set(mixed.columns)
 
 
+def test_mix_meets_targets_of_rare_topics(spark):
+    forms = {"prose": "word " * 20, "table": "a | b " * 7, "contact": "me@home " * 20, "licence": "License " * 20}
+    topics = ["prose"] * 90 + ["table"] * 5 + ["contact"] * 3 + ["licence"] * 2
+    rows = [(i, forms[topics[i % 100]], "en", "big" if i // 100 % 10 else "small", 1, "x", 1) for i in range(20000)]
+    rates = mixing.mix(spark.createDataFrame(rows, SCHEMA)).groupBy("topic").agg({"tokens": "sum"}).toDF("topic", "t").collect()
+    wanted = {t: (topics.count(t) * (21 if t == "table" else 20)) ** 0.8 for t in forms}
+    for r in rates:
+        assert r.t / sum(x.t for x in rates) == pytest.approx(wanted[r.topic] / sum(wanted.values()), rel=0.1)
+
+
 def test_empty_tables(spark, texts):
     none = documents(spark, texts).limit(0)
     for run in (substrings.remove_repeated_passages, line_runs.remove_repeated_lines, simhash.simhash_groups,
