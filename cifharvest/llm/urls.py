@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cifharvest.llm.boosting import fit_score
+from cifharvest.llm.common import staged
 
 #: Host and path prefix, and the verdict; a rule fits the host and all its subdomains.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -77,18 +78,16 @@ def judge(pages: DataFrame, url: str = "url", rules: dict[str, str] = RULES, unw
     judged = judged.withColumn("rule", rule_for(F.col("host"), F.col("path"), rules))
     bad = F.col("host").rlike(rf"(^|[.-])({'|'.join(unwanted)})([.-]|$)")
     features = lexical_features(F.col(url))
-    labelled = judged.filter("host <> ''").withColumn("_suffix", F.substring_index("host", ".", -1)).withColumn("_bad", bad.cast("int"))
-    suffixes = (labelled.groupBy("_suffix").agg(F.avg("_bad").alias("_rate"), F.count("*").alias("_n"))
-                .orderBy(F.desc("_n"), "_suffix").limit(200).collect())
-    if suffixes:
-        known = F.create_map(*(F.lit(x) for r in suffixes for x in (r["_suffix"], r["_rate"])))
-        features["suffix_rate"] = F.coalesce(known[F.substring_index("host", ".", -1)], F.lit(0.0))
-    score = fit_score(labelled, features, "_bad", "_features")
+    suffix = F.substring_index("host", ".", -1)
+    rates = staged(judged.filter("host <> ''").groupBy(suffix.alias("_suffix")).agg(F.avg(bad.cast("int")).alias("_rate")), "suffix-rates")
+    rated = judged.withColumn("_suffix", suffix).join(rates, "_suffix", "left").drop("_suffix")
+    features["suffix_rate"] = F.coalesce("_rate", F.lit(0.0))
+    score = fit_score(rated.filter("host <> ''").withColumn("_bad", bad.cast("int")), features, "_bad", "_features")
     if score is None:
         return judged.withColumn("verdict", F.coalesce(_verdict(rules), F.lit("allow")))
-    scored = judged.withColumn("_features", F.struct(*(c.cast("double").alias(n) for n, c in features.items())))
+    scored = rated.withColumn("_features", F.struct(*(c.cast("double").alias(n) for n, c in features.items())))
     by_form = F.when((F.col("host") != "") & (F.expr(score) >= BLOCK_FROM), "block").otherwise("allow")
-    return scored.withColumn("verdict", F.coalesce(_verdict(rules), by_form)).drop("_features")
+    return scored.withColumn("verdict", F.coalesce(_verdict(rules), by_form)).drop("_features", "_rate")
 
 
 def _verdict(rules: dict[str, str]) -> Column:

@@ -83,3 +83,13 @@ def test_url_parts_rules_and_verdicts(spark):
     new = [(9000, "http://casino-99-win.com/en/7"), (9001, "http://site3.com/en/12")]
     got = {r.page_id: r.verdict for r in urls.judge(spark.createDataFrame(plain + bad + new, "page_id long, url string")).filter("page_id >= 9000").collect()}
     assert got == {9000: "block", 9001: "allow"}
+
+
+def test_rare_suffixes_keep_their_rates(spark):
+    # The hosts are invented; only their suffixes tell them apart.
+    letters = "abcdefghijklmnop"
+    suffixes = [a + b for a in letters for b in letters]
+    hosts = [f"{'casino' if s[0] == 'a' and n < 8 else 'garden'}.{s}" for s in suffixes for n in range(10)]
+    hosts += [f"{'casino' if n < 4 else 'garden'}.zz" for n in range(5)]
+    got = urls.judge(spark.createDataFrame([(f"http://{h}/",) for h in hosts], "url string")).collect()
+    assert {r.host: r.verdict for r in got} == {h: "block" if h.split(".")[1][0] in "az" else "allow" for h in hosts}
