@@ -30,6 +30,18 @@ def read_table(spark, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names``, each with as many underscores in front as set it apart from the columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    free = []
+    for name in names:
+        while name in taken:
+            name = f"_{name}"
+        taken.add(name)
+        free.append(name)
+    return free
+
+
 def text_key(text: str = "text"):
     """Fingerprint that tells apart rows which share an id or have none."""
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cifharvest.llm import forest, line_runs, mixing, neighbours, packing, personal_data, simhash, substrings, toxicity, urls
+from cifharvest.llm import (alignment, forest, line_runs, mixing, neighbours, packing, personal_data, quality, simhash, substrings,
+                            toxicity, urls)
 from cifharvest.llm.common import read_table
 
 
@@ -74,3 +77,17 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate links and groups of all vectors with equal labels."""
     return forest.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every document's text and whether it passes the quality rules."""
+    judged = quality.judge_quality(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         (F.size("base_failed") > 0).alias("base_failed"),
+                         ((F.size("base_failed") == 0) & (F.size("failed") == 0)).alias("kept"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut every document, and how usual the links between their tokens are."""
+    aligned = alignment.align_tokens(read_table(spark, folder, "documents"), keep=lambda groups: sha256(groups.encode()).hexdigest())
+    return aligned.withColumnRenamed("groups", "groups_sha256")
