@@ -42,7 +42,7 @@ def field_of(fields: Column, header: Column, name: str) -> Column:
     return F.when(idx > 0, F.nullif(F.try_element_at(fields, idx), F.lit("")))
 
 
-def _explode_data(chunks: DataFrame, keep: list[str]) -> DataFrame:
+def property_lines(chunks: DataFrame, keep: list[str]) -> DataFrame:
     exploded = chunks.select(*keep, "header", F.posexplode("data").alias("line_no", "_line"))
     fields = F.split("_line", "\t", -1)
     return exploded.select(*keep, "line_no", *[field_of(fields, F.col("header"), n).alias(n)
@@ -51,7 +51,7 @@ def _explode_data(chunks: DataFrame, keep: list[str]) -> DataFrame:
 
 def parse_property_tsv(properties: DataFrame) -> DataFrame:
     """One row per data line: (chunk_id, line_no, CollectionCode, StructuredFormula) as text."""
-    return _explode_data(parsed_chunks(properties), ["chunk_id"])
+    return property_lines(parsed_chunks(properties), ["chunk_id"])
 
 
 def typed_collection_code(text: Column) -> Column:
@@ -70,7 +70,7 @@ def _project(df: DataFrame, requested: Column | None) -> DataFrame:
 
 def project_properties(properties: DataFrame, runs: DataFrame) -> DataFrame:
     """Requested properties with their types: (chunk_id, line_no, CollectionCode, StructuredFormula)."""
-    rows = _explode_data(parsed_chunks(properties), ["chunk_id", "run_id"])
+    rows = property_lines(parsed_chunks(properties), ["chunk_id", "run_id"])
     rows = rows.join(runs.select("run_id", "property_list"), "run_id", "left")
     return _project(rows, F.col("property_list")).select(
         "chunk_id", "line_no", "CollectionCode", "StructuredFormula")
@@ -80,7 +80,7 @@ def attach_ids_by_position(properties: DataFrame, runs: DataFrame) -> DataFrame:
     """Data lines of accepted chunks with the id requested at the same position:
     (run_id, chunk_id, pos, id, CollectionCode, StructuredFormula)."""
     accepted = parsed_chunks(properties).filter(F.size("ids") == F.size("data"))
-    rows = _explode_data(accepted, ["chunk_id", "run_id", "ids"])
+    rows = property_lines(accepted, ["chunk_id", "run_id", "ids"])
     rows = rows.join(runs.select("run_id", "property_list"), "run_id", "left")
     rows = _project(rows, F.col("property_list"))
     return rows.select("run_id", "chunk_id", F.col("line_no").alias("pos"),

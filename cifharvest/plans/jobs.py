@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cifharvest.operators import catalog as cat
 from cifharvest.operators import ledger as led
-from cifharvest.operators import patterns, properties as props, reports, search, structures, triage
+from cifharvest.operators import patterns, peaks, planning, properties as props, realignment, reports, search, structures, triage
 from cifharvest.operators.common import spread_scan
 from cifharvest.operators.custom_properties import custom_property_rows
 from cifharvest.plans.harvest import Harvest
@@ -156,6 +156,11 @@ def response_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     return triage.response_triage(landed.searches, landed.properties, landed.payloads)
 
 
+def search_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    h = _h(spark, data_dir)
+    return planning.search_plan(h.landed.catalog, h.ledger)
+
+
 # --- ledger and resume ----------------------------------------------------
 
 def ledger_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,6 +229,13 @@ def attach_ids_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return _h(spark, data_dir).properties
 
 
+def chunk_realignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all property lines, those without a place apart, and return the others with their ids."""
+    landed = Landed.load(spark, data_dir)
+    rows = realignment.realigned_lines(spread_scan(landed.properties), landed.catalog)
+    return _accepted(rows.withColumn("accepted", F.col("id").isNotNull()), "realigned-lines").drop("accepted")
+
+
 def union_property_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _h(spark, data_dir).properties.select("run_id", "id", "CollectionCode", "StructuredFormula")
 
@@ -412,6 +424,12 @@ def pattern_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return structures.pattern_matches(landed.placed_payloads, landed.runs)
 
 
+def pattern_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    landed = Landed.load(spark, data_dir)
+    checked = reports.payload_checks(landed.placed_payloads.filter(F.col("kind") == "xy"))
+    return peaks.pattern_peaks(checked.filter("valid"), landed.runs)
+
+
 def cif_size_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = Landed.load(spark, data_dir)
     return reports.cif_size_by_run(triage.payload_index(landed.payloads, with_size=True))
