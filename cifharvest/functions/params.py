@@ -49,8 +49,18 @@ def _plain_number(key: Column, value: Column, json_text: Column) -> Column:
     tight = F.regexp_replace(json_text, r'"\s*:\s*"', '":"')
     quoted = tight.contains(F.concat(F.lit('"'), key, F.lit('":"'), value, F.lit('"')))
     exponent = value.rlike(r"^-?[0-9]\.[0-9]+E-?[0-9]+$") & ~quoted
-    digits = F.regexp_replace(value.try_cast("decimal(38,18)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
-    return F.when(exponent, F.coalesce(digits, value)).otherwise(value)
+    return F.when(exponent, _shifted(value)).otherwise(value)
+
+
+def _shifted(value: Column) -> Column:
+    """``-1.25E-3`` as ``-0.00125``: the point is moved in the text, so no size or precision is too much."""
+    sign, whole, part, power = (F.regexp_extract(value, r"^(-?)([0-9])\.([0-9]+?)0*E(-?[0-9]+)$", i) for i in range(1, 5))
+    digits = F.concat(whole, F.when(part == "0", "").otherwise(part))
+    point = power.cast("int") + 1
+    size = F.length(digits)
+    return F.concat(sign, F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+                    .when(point >= size, F.concat(digits, F.repeat(F.lit("0"), point - size), F.lit(".0")))
+                    .otherwise(F.concat(F.substr(digits, F.lit(1), point), F.lit("."), F.substr(digits, point + 1))))
 
 
 def merged(defaults: Column, given: Column) -> Column:

@@ -42,6 +42,11 @@ def test_runs(runs: DataFrame) -> DataFrame:
     return runs.filter(F.col("mode") == TEST)
 
 
+def with_day(df: DataFrame, time: str) -> DataFrame:
+    """Add ``day``, the date of ``time``; the year 1 where there is no time, before all others."""
+    return df.withColumn("day", F.coalesce(F.to_date(time), F.lit("0001-01-01").cast("date")))
+
+
 def id_order(id_col: str = "id") -> list[Column]:
     """The request order of ids: shorter first, then by text."""
     return [F.length(id_col), F.col(id_col)]

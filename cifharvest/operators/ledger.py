@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cifharvest.operators.common import id_order, normal_runs, test_runs
+from cifharvest.operators.common import id_order, normal_runs, test_runs, with_day
 
 LEDGER_TRIM = " \t\r"
 SAMPLE_SIZE = 5
@@ -61,24 +61,17 @@ def sample_ledger_ids(runs: DataFrame, ledger: DataFrame, k: int = SAMPLE_SIZE)
     """The ``k`` first ledger ids (by length, then text) for each test run that
     names no ids, over the ledger as it was when the run started.
 
-    Avoids pairing every run with every ledger id: each id is assigned the
-    earliest sampling run that can see it, the ``k`` first ids per assigned
-    run are kept, and each run then takes the ``k`` first among the ids
-    assigned to it or to earlier runs (at most ``k`` per earlier run).
+    Of each day's ids only the ``k`` first can be in a later day's sample, so
+    runs meet those, and all ids of their own day.
     """
     sampling = (test_runs(runs).filter(F.size("test_ids") == 0)
                 .select("run_id", "started_at"))
-    starts = sampling.agg(F.array_sort(F.collect_list(F.struct("started_at", "run_id"))).alias("s")).scalar()
-    first_seen = F.coalesce(F.col("first_logged_at"), F.lit("0001-01-01").cast("timestamp"))
-    # The run list is attached as a column: lambdas cannot hold a subquery.
-    with_starts = ledger.select("id", "first_logged_at", starts.alias("_starts"))
-    visible = F.filter("_starts", lambda r: r["started_at"] > first_seen)
-    assigned = (with_starts.select("id", "_starts", F.try_element_at(visible, F.lit(1))["started_at"].alias("cut"))
-                .filter(F.col("cut").isNotNull()))
-    best = top_k_by_id(assigned, "cut", k)
-    per_run = (best.select("id", F.explode(F.filter("_starts", lambda r: r["started_at"] >= F.col("cut")))
-                           .alias("r"))
-               .select(F.col("r.run_id").alias("run_id"), "id"))
+    starts = with_day(sampling, "started_at")
+    logged = with_day(ledger.select("id", "first_logged_at"), "first_logged_at")
+    first_of_day = top_k_by_id(logged, "day", k).select("id", F.col("day").alias("earlier"))
+    before = starts.join(first_of_day, F.col("earlier") < F.col("day")).select("run_id", "id")  # days by runs
+    same_day = logged.join(starts, "day").filter(F.col("first_logged_at") < F.col("started_at")).select("run_id", "id")
+    per_run = before.union(same_day)
     return top_k_by_id(per_run, "run_id", k).withColumnRenamed("_rank", "rank").select("run_id", "rank", "id")
 
 

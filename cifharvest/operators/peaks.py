@@ -72,8 +72,9 @@ def pattern_peaks(patterns: DataFrame, runs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*kept, *map(pa.array, values, types)],
                                              ["response_id", "run_id", "id", "peak", "angle", "intensity", "prominence"])
 
+    # Landed copies have equal peaks.
     peaks = patterns.select("response_id", "run_id", "id", "content").mapInArrow(
-        run, "response_id long, run_id string, id string, peak int, angle double, intensity double, prominence double")
+        run, "response_id long, run_id string, id string, peak int, angle double, intensity double, prominence double").distinct()
     params = merge_pattern_params(runs).filter(F.col("kind") == "xy")
     wave = F.col("params.lambda_val").try_cast("double")
     usable = (F.col("params.plot") == "THETA2") & (wave > 0) & (wave < float("inf"))

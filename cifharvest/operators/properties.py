@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PROPERTY_NAMES = ("CollectionCode", "StructuredFormula")
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+_SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 
 def _lines(body: Column) -> Column:

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cifharvest.functions.ids import idnums_tokens, is_ascii_digits
-from cifharvest.operators.common import normal_runs
+from cifharvest.operators.common import normal_runs, with_day
 from cifharvest.operators.search import catalog_by_cell, search_cells, search_grid
-from cifharvest.operators.triage import NETWORK_ERROR, OK, QUOTA, landing_dedupe, search_outcome
+from cifharvest.operators.triage import NETWORK_ERROR, OK, QUOTA, search_outcome
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
@@ -137,8 +137,8 @@ def valid_content() -> Column:
 
 
 def payload_checks(payloads: DataFrame) -> DataFrame:
-    """Status-200 responses (with ``place``; copies once) with ``valid`` and ``reason``."""
-    ok = landing_dedupe(payloads.filter(F.col("status") == 200))
+    """Status-200 responses, landed copies included, with ``valid`` and ``reason``."""
+    ok = payloads.filter(F.col("status") == 200)
     kind, valid = F.col("kind"), valid_content()
     reason = F.when(~valid, F.when(kind == "cif", "not_cif").when(kind == "image", "not_jpeg")
                     .when(kind == "xy", "not_xy").otherwise("unknown_kind"))
@@ -162,8 +162,10 @@ def new_entries_per_run(runs: DataFrame, catalog: DataFrame) -> DataFrame:
     meets at most one (run, cell) window per cell."""
     grid = search_grid(runs).select("run_id", "started_at", "anion", "num_elements")
     w = Window.partitionBy("anion", "num_elements").orderBy("started_at")  # over the small grid
-    windows = (grid.withColumn("prev_run_id", F.lag("run_id").over(w))
-               .withColumn("prev_started_at", F.lag("started_at").over(w)))
+    starts = grid.groupBy("anion", "num_elements", "started_at").agg(F.min("run_id").alias("first_run_id"))
+    starts = starts.select("anion", "num_elements", "started_at", F.lag("first_run_id").over(w).alias("prev_run_id"),
+                           F.lag("started_at").over(w).alias("prev_started_at"))
+    windows = grid.join(starts, ["anion", "num_elements", "started_at"])
     entries = catalog_by_cell(catalog)
     cond = ((entries["anion"] == windows["anion"]) & (entries["num_elements"] == windows["num_elements"])
             & (entries["added_at"] < windows["started_at"])
@@ -214,21 +216,18 @@ def run_summary(runs: DataFrame, ledger: DataFrame, hits: DataFrame, distinct_hi
     """Per-run counts (run_id, metric, group_key, n), zero counts omitted.
 
     ``ledger_ids`` counts ledger ids first logged before each run started:
-    every id is assigned the first run that can see it and the per-run counts
-    are summed over earlier runs, so no run is paired with every ledger id.
+    ids of earlier days are counted by day, and only those of a run's own day
+    meet its start time.
     """
     from cifharvest.operators.triage import property_outcome
 
-    starts = runs.agg(F.array_sort(F.collect_list(F.struct("started_at", "run_id"))).alias("s")).scalar()
-    seen = F.coalesce(F.col("first_logged_at"), F.lit("0001-01-01").cast("timestamp"))
-    first_run = F.try_element_at(F.filter("_starts", lambda r: r["started_at"] > seen), F.lit(1))["run_id"]
-    assigned = (ledger.select("first_logged_at", starts.alias("_starts"))
-                .select(first_run.alias("run_id")).filter(F.col("run_id").isNotNull())
-                .groupBy("run_id").agg(F.count(F.lit(1)).alias("_k")))
-    cumulative = Window.orderBy("started_at").rangeBetween(Window.unboundedPreceding, 0)  # over runs only
-    ledger_ids = (runs.select("run_id", "started_at").join(assigned, "run_id", "left")
-                  .withColumn("n", F.sum(F.coalesce("_k", F.lit(0))).over(cumulative).cast("long"))
-                  .select("run_id", F.lit("ledger_ids").alias("metric"), F.lit("").alias("group_key"), "n"))
+    starts = with_day(runs.select("run_id", "started_at"), "started_at")
+    logged = with_day(ledger.select("first_logged_at"), "first_logged_at")
+    by_day = logged.groupBy(F.col("day").alias("earlier")).agg(F.count("*").alias("n"))
+    before = starts.join(by_day, F.col("earlier") < F.col("day")).select("run_id", "n")  # days by runs
+    same_day = logged.join(starts, "day").filter(F.col("first_logged_at") < F.col("started_at")).groupBy("run_id").agg(F.count("*").alias("n"))
+    ledger_ids = before.union(same_day).groupBy("run_id").agg(F.sum("n").alias("n")).select(
+        "run_id", F.lit("ledger_ids").alias("metric"), F.lit("").alias("group_key"), "n")
     normal = normal_runs(runs).select("run_id")
     nhits = hits.join(normal, "run_id", "left_semi")
     cell = F.concat(F.col("anion"), F.lit("|"), F.col("num_elements").cast("string"))

@@ -21,11 +21,12 @@ MATCHES = 10
 def structure_table(payloads: DataFrame) -> DataFrame:
     """Cell, space group and year of each entry, from the valid file received last."""
     files = spread_scan(payloads.filter((F.col("kind") == "cif") & (F.col("status") == 200))).filter(valid_content())
-    latest = first_of_each(files, ["id"], F.desc("received_at"), F.desc("response_id"))
-    tokens = latest.select("id", tokens_of(F.col("content").cast("string")).alias("tokens"))
+    kept = ["id", "received_at", "response_id", "place"]
+    tokens = files.select(*kept, tokens_of(F.col("content").cast("string")).alias("tokens"))
     named = tokens.withColumn("tokens", first_block(F.col("tokens"))).withColumn("names", F.transform("tokens", F.lower))
-    found = named.select("id", *(token_after(F.col("tokens"), F.col("names"), name).alias(column)
+    found = named.select(*kept, *(token_after(F.col("tokens"), F.col("names"), name).alias(column)
                                  for column, name in (CELL | OTHERS).items()))
+    found = first_of_each(found, ["id"], F.desc("received_at"), F.desc("response_id"))
     values = found.select("id", *(value_of(F.col(column)).alias(column) for column in CELL | OTHERS))
     return values.select("id", *(number_of(F.col(column)).alias(column) for column in CELL), "space_group",
                          *(whole_number_of(F.col(column)).alias(column) for column in ("space_group_number", "publication_year")))

@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cifharvest.operators.common import written
-
 OK, BAD_TYPE, QUOTA, HTTP_ERROR, NETWORK_ERROR = (
     "ok", "bad_content_type", "quota_exceeded", "http_error", "network_error")
 
@@ -61,15 +59,14 @@ def payload_index(payloads: DataFrame, with_size: bool = False) -> DataFrame:
 
 
 def first_of_each(responses: DataFrame, keys: list[str], *order: Column) -> DataFrame:
-    """One row per ``keys``, the first in ``order``, without moving any content.
+    """One row per ``keys``, the first in ``order``.
 
-    ``responses`` have a ``place``, which is dropped.  Only keys and places are
-    shuffled to find the rows to leave out.  Their places are written first, so
-    that the planner knows how few they are and filters them out on the scan.
+    ``responses`` have a ``place``, which settles ties and is dropped.  The rows
+    move once, whatever the number of rows left out, and not at all if they are
+    already dealt out by some of the keys.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order, "place"))
-    others = responses.withColumn("_rank", rank).filter("_rank > 1").select("place")
-    return responses.join(written(others, "replaced-rows"), "place", "left_anti").drop("place")
+    return responses.withColumn("_rank", rank).filter("_rank = 1").drop("_rank", "place")
 
 
 def landing_dedupe(payloads: DataFrame) -> DataFrame:

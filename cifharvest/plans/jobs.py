@@ -404,12 +404,12 @@ def payload_dedupe_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate stored payloads; invalid ones are written to a quarantine folder."""
+    """Write the verdict on every payload, with the content of invalid ones in a quarantine folder."""
     landed = Landed.load(spark, data_dir)
-    checked = reports.payload_checks(landed.placed_payloads)
+    checked = reports.payload_checks(landed.payloads).select(
+        "response_id", "run_id", "id", "kind", F.when(~F.col("valid"), F.col("content")).alias("content"), "reason", "valid").distinct()
     out = fresh_output_dir(spark, "payload-validation")
-    (checked.select("response_id", "run_id", "id", "kind", "content", "reason", "valid")
-     .write.partitionBy("valid").parquet(out))
+    checked.write.partitionBy("valid").parquet(out)
     back = spark.read.schema("response_id bigint, run_id string, id string, kind string, content binary, "
                              "reason string, valid boolean").parquet(out)
     return back.select("response_id", "run_id", "id", "kind", "valid", "reason")
@@ -426,7 +426,7 @@ def pattern_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pattern_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = Landed.load(spark, data_dir)
-    checked = reports.payload_checks(landed.placed_payloads.filter(F.col("kind") == "xy"))
+    checked = reports.payload_checks(spread_scan(landed.payloads.filter(F.col("kind") == "xy")))
     return peaks.pattern_peaks(checked.filter("valid"), landed.runs)
 
 

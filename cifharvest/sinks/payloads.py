@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from cifharvest.functions.paths import artifact_path, run_folder
 from cifharvest.operators.triage import first_of_each
 
+#: Payloads in one file of the store, about.
+FILE_ROWS = 20_000
 STORE_COLUMNS = ["run_id", "id", "path", "content"]
 
 
@@ -23,11 +25,17 @@ def stored_for(payloads: DataFrame, wanted: DataFrame) -> DataFrame:
     (run, kind, id): the latest received (ties: larger response_id), with
     its artifact path.  ``payloads`` have a ``place``, so that landed copies
     count once.  ``wanted`` holds run configurations (run_id, anions,
-    num_elements, kind)."""
-    folders = wanted.select("run_id", "kind",
-                            run_folder(F.col("anions"), F.col("num_elements")).alias("folder"))
-    ok = payloads.filter(F.col("status") == 200).join(folders, ["run_id", "kind"])
-    latest = first_of_each(ok, ["run_id", "kind", "id"], F.desc("received_at"), F.desc("response_id"))
+    num_elements, kind).
+
+    The rows are dealt out as the store's files, each with a share of one run's
+    ids.  The latest response of an id is found there, so content moves once."""
+    ok = payloads.filter(F.col("status") == 200)
+    files = ok.groupBy("run_id", "kind").agg(F.ceil(F.count("*") / FILE_ROWS).alias("files"))
+    folders = wanted.select("run_id", "kind", run_folder(F.col("anions"), F.col("num_elements")).alias("folder"))
+    folders = F.broadcast(folders.join(files, ["run_id", "kind"]))  # a row for each run and kind
+    dealt = (ok.join(folders, ["run_id", "kind"]).withColumn("file", F.pmod(F.xxhash64("id"), "files"))
+             .repartition("run_id", "kind", "file"))
+    latest = first_of_each(dealt, ["run_id", "kind", "file", "id"], F.desc("received_at"), F.desc("response_id"))
     return latest.select("run_id", "id", "kind", artifact_path(F.col("folder"), F.col("kind"), F.col("id")).alias("path"),
                          "content")
 
@@ -39,9 +47,8 @@ class PayloadStore:
         self.spark, self.root = spark, root.rstrip("/")
 
     def write(self, rows: DataFrame) -> None:
-        # Rebalance on the partition columns: each (run, kind) folder gets few
-        # files, and AQE splits a run holding a large share of the rows.
-        (rows.select("run_id", "kind", "id", "path", "content").hint("rebalance", "run_id", "kind").write
+        """Replace what is stored for the runs and kinds of ``rows``, as :func:`stored_for` dealt them out."""
+        (rows.select("run_id", "kind", "id", "path", "content").write
          .mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id", "kind").parquet(self.root))
 
