@@ -24,16 +24,18 @@ def _as_sql(lines: list[str], values: list[str]) -> str:
 
 
 def fit_score(rows: DataFrame, features: dict[str, Column], label: str, row: str, trees: int = 12, depth: int = 3,
-              limit: int = TRAINING_ROWS) -> str | None:
+              limit: int = TRAINING_ROWS, key: str | None = None) -> str | None:
     """SQL for the probability of label 1, given a struct ``row`` with fields named like ``features``.
 
     Fits on at most ``limit`` rows, those with the lowest hash of their
-    features.  Returns None if they do not hold both labels.
+    features and ``key``, a column that tells rows apart; without it another
+    run can take others.  Returns None if they do not hold both labels.
     """
     names = list(features)
-    table = rows.select(*(c.cast("double").alias(n) for n, c in features.items()), F.col(label).cast("double").alias("label"))
-    table = table.dropna().withColumn("_order", F.xxhash64(*names, F.monotonically_increasing_id()))
-    table = table.orderBy("_order").limit(limit).drop("_order").coalesce(2).persist()
+    table = rows.select(*(c.cast("double").alias(n) for n, c in features.items()), F.col(label).cast("double").alias("label"),
+                        F.xxhash64(*features.values(), F.col(key) if key else F.monotonically_increasing_id()).alias("_order"))
+    table = table.dropna()
+    table = table.orderBy("_order", *names, "label").limit(limit).drop("_order").coalesce(2).persist()
     try:
         if table.select("label").distinct().count() < 2:
             return None

@@ -53,9 +53,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """Host, path, rule and verdict of every page's url."""
-    return urls.judge(read_table(spark, folder, "pages").select("page_id", "url")).select(
-        "page_id", "host", "path", "rule", "verdict")
+    """Host, path, rule and verdict of every page's url, judged as people judged others."""
+    labelled = urls.agreed_verdicts(read_table(spark, folder, "url_verdicts"))
+    return urls.judge(read_table(spark, folder, "pages").select("page_id", "url"), labelled).drop("url")
+
+
+def labelled_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Urls with what most people say about them and what trees say that saw other hosts only."""
+    labelled = urls.predict_held_out(urls.agreed_verdicts(read_table(spark, folder, "url_verdicts")))
+    return labelled.select("url", "host", "wanted", "votes", "predicted")
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cifharvest.llm.common import blocks, raw_texts, staged, text_key
+from cifharvest.llm.common import blocks, free_names, raw_texts, staged, text_key
 
 #: Enough to take single boilerplate lines, and to spare one- and two-word lines between unique ones.
 MIN_WORDS = 3
@@ -85,32 +85,34 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text: str = "text", m
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
-                          min_words: int = MIN_WORDS) -> DataFrame:
+                          min_words: int = MIN_WORDS, counts: tuple[str, str] = ("n_lines", "n_removed")) -> DataFrame:
     """``docs`` without the later copies of repeated line runs of ``min_words`` words or more.
 
-    Adds ``n_lines`` and ``n_removed``.  Lines end at line feeds and must be
+    Adds the numbers of lines and of removed ones, named by ``counts``, in place
+    of columns of these names.  Lines end at line feeds and must be
     equal in every character.  The first copy of a run stays, by id (null
     last), then text.  Null texts stay null with no lines; empty texts have
     one empty line; rows that repeat both id and text count as one document
     and lose the same lines.  An empty table gives an empty result.  All other
     columns are kept.
     """
-    runs = repeated_runs(docs, id_col, text, min_words).groupBy("doc", "text_key").agg(
-        F.collect_list("first_line").alias("_from"), F.collect_list("n_lines").alias("_count"))
     names = docs.columns
-    keyed = docs.withColumn("_key", text_key(text))
-    rows = keyed.join(runs, keyed[id_col].eqNullSafe(runs["doc"]) & (keyed["_key"] == runs["text_key"]), "left").select(
-        *(keyed[c] for c in names), "_from", "_count")
+    key, first, length = free_names(docs, "key", "first", "length")
+    runs = repeated_runs(docs, id_col, text, min_words).groupBy("doc", "text_key").agg(
+        F.collect_list("first_line").alias(first), F.collect_list("n_lines").alias(length))
+    keyed = docs.withColumn(key, text_key(text))
+    rows = keyed.join(runs, keyed[id_col].eqNullSafe(runs["doc"]) & (keyed[key] == runs["text_key"]), "left").select(
+        *(keyed[c] for c in names), first, length)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, text):
             kept, sizes, removed = [], [], []
-            for raw, valid, starts, counts in zip(raw_texts(block, text), block.column(text).is_valid().to_pylist(),
-                                                  block.column("_from"), block.column("_count")):
+            for raw, valid, starts, sizes_of in zip(raw_texts(block, text), block.column(text).is_valid().to_pylist(),
+                                                  block.column(first), block.column(length)):
                 n, gone = (raw.count(b"\n") + 1) * valid, 0
                 if starts.is_valid:
                     lines, stays = raw.split(b"\n"), np.ones(n, bool)
-                    for a, c in zip(starts.as_py(), counts.as_py()):
+                    for a, c in zip(starts.as_py(), sizes_of.as_py()):
                         stays[a:a + c] = False
                     gone = n - int(stays.sum())
                     raw = b"\n".join([line for line, s in zip(lines, stays.tolist()) if s])
@@ -119,8 +121,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "
                 removed.append(gone)
             columns = {c: block.column(c) for c in names}
             columns[text] = pa.array(kept, pa.binary()).cast(pa.string())
-            yield pa.RecordBatch.from_pydict({**columns, "n_lines": pa.array(sizes, pa.int64()),
-                                              "n_removed": pa.array(removed, pa.int64())})
+            yield pa.RecordBatch.from_pydict({**columns, counts[0]: pa.array(sizes, pa.int64()), counts[1]: pa.array(removed, pa.int64())})
 
-    schema = docs.withColumns({"n_lines": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
+    schema = docs.withColumns({name: F.lit(0).cast("long") for name in counts}).schema
     return rows.mapInArrow(keep, schema)

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cifharvest.llm.common import staged, text_key
+from cifharvest.llm.common import free_names, staged, text_key
 
 #: Each share is raised to this power: 1 keeps a margin as it is, 0 makes its values equal.
 TEMPERING = {"source": 0.5, "lang": 0.8, "topic": 0.8}
@@ -64,6 +64,12 @@ def rake(cells: DataFrame, tempering: Mapping[str, float], kept_share: float = 1
     return cells.select(*tempering, "tokens", "weight", F.least(F.lit(1.0), demand * share).alias("probability"))
 
 
+def sample(docs: DataFrame, tempering: Mapping[str, float] = TEMPERING, kept_share: float = 1.0,
+           id_col: str = "doc_id", text: str = "text", seed: int = 0) -> DataFrame:
+    """The rows of ``docs``, unchanged, that :func:`mix` keeps."""
+    return _sampled(docs, tempering, kept_share, id_col, text, seed).select(docs.columns)
+
+
 def mix(docs: DataFrame, tempering: Mapping[str, float] = TEMPERING, kept_share: float = 1.0,
         id_col: str = "doc_id", text: str = "text", seed: int = 0) -> DataFrame:
     """Sample ``docs`` so that its tokens meet target shares of source, language and topic.
@@ -73,16 +79,25 @@ def mix(docs: DataFrame, tempering: Mapping[str, float] = TEMPERING, kept_share:
     go together.  No document is repeated, so the scarcest cell limits how many
     tokens stay; ``kept_share`` can lower their part further.  Null is a value of its own in every margin; texts without words
     weigh nothing and stay.  Adds ``topic`` (unless a margin column of that
-    name exists), ``tokens`` (words) and ``probability``.  An empty table gives
-    an empty result.  All columns are kept.
+    name exists), ``tokens`` (words) and ``probability``, in place of columns
+    of these names; all others are kept.  An empty table gives an empty result.
     """
-    rows = docs.withColumn("tokens", F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long"))
-    if "topic" in tempering and "topic" not in docs.columns:
-        rows = rows.withColumn("topic", topic_of(F.col(text)))
-    cells = staged(rows.groupBy(*tempering).agg(F.sum("tokens").alias("tokens")), "mix-cells")
+    sampled = _sampled(docs, tempering, kept_share, id_col, text, seed)
+    added = dict(zip(("tokens", "probability", "topic"), sampled.columns[len(docs.columns):]))
+    return sampled.select(*(c for c in docs.columns if c not in added), *(F.col(free).alias(name) for name, free in added.items()))
+
+
+def _sampled(docs: DataFrame, tempering: Mapping[str, float], kept_share: float, id_col: str, text: str, seed: int) -> DataFrame:
+    """The rows that stay, with their tokens, probability and, if it was derived, topic under unused names."""
+    tokens, probability, topic, *margins = free_names(docs, "tokens", "probability", "topic", *(f"margin_{m}" for m in tempering))
+    derived = "topic" in tempering and "topic" not in docs.columns
+    rows = docs.withColumn(tokens, F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long"))
+    if derived:
+        rows = rows.withColumn(topic, topic_of(F.col(text)))
+    cells = staged(rows.groupBy(*tempering).agg(F.sum(tokens).alias("tokens")), "mix-cells")
     rates = staged(rake(cells, tempering, kept_share), "mix-rates").select(
-        *(F.col(name).alias(f"_{name}") for name in tempering), "probability")
-    same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in tempering]
+        *(F.col(name).alias(free) for name, free in zip(tempering, margins)), F.col("probability").alias(probability))
+    same = [F.col(name).eqNullSafe(F.col(free)) for name, free in zip(tempering, margins)]
     drawn = F.xxhash64(F.lit(seed), F.col(id_col), text_key(text)) / F.lit(2.0 ** 64) + 0.5
-    sampled = rows.join(rates, same, "left").withColumn("probability", F.when(F.col("tokens") > 0, F.col("probability")).otherwise(1.0))
-    return sampled.filter(drawn < F.col("probability")).drop(*(f"_{name}" for name in tempering))
+    sampled = rows.join(rates, same, "left").withColumn(probability, F.when(F.col(tokens) > 0, F.col(probability)).otherwise(1.0))
+    return sampled.filter(drawn < F.col(probability)).select(*docs.columns, tokens, probability, *[topic] * derived)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cifharvest.llm.boosting import fit_score
-from cifharvest.llm.common import staged
+from cifharvest.llm.common import free_names, staged
 
 KINDS = ("email", "ip", "card", "phone")
 #: The exact formats.  A match starts where no earlier one could (\G: right
@@ -114,28 +114,29 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     an empty table gives an empty result.  Columns named ``base`` or ``found``
     are replaced, all others kept.
     """
+    exact_spans, loose_spans, forms = free_names(docs, "exact", "loose", "forms")
     whole = F.coalesce(F.col(text), F.lit(""))
     none = F.array().cast(_SPANS)
     has_digits = whole.rlike(r"[0-9][\x20().-]*[0-9]")
     hints = {"email": whole.contains("@"), "phone": whole.contains("+")}
     exact = [F.when(hints.get(k, has_digits), find_spans(whole, k, PATTERNS[k])).otherwise(none) for k in KINDS]
     loose = F.concat(*(find_spans(whole, k, p) for k, p in PROPOSALS.items()))
-    rows = docs.withColumn("_exact", F.filter(F.concat(*exact), _exact)).withColumn(
-        "_loose", F.when(has_digits, loose).otherwise(none)).withColumn(
-        "_forms", F.transform("_loose", lambda s: F.struct(
+    rows = docs.withColumn(exact_spans, F.filter(F.concat(*exact), _exact)).withColumn(
+        loose_spans, F.when(has_digits, loose).otherwise(none)).withColumn(
+        forms, F.transform(loose_spans, lambda s: F.struct(
             s["start"].alias("start"), s["end"].alias("end"),
-            F.exists("_exact", lambda e: _overlap(s, e)).alias("known"),
-            F.exists("_exact", lambda e: _overlap(s, e) & (s["kind"] == e["kind"])).cast("int").alias("label"),
+            F.exists(exact_spans, lambda e: _overlap(s, e)).alias("known"),
+            F.exists(exact_spans, lambda e: _overlap(s, e) & (s["kind"] == e["kind"])).cast("int").alias("label"),
             *(c.cast("double").alias(n) for n, c in _form(s).items()))))
-    proposals = staged(rows.select(F.explode("_forms").alias("f")).withColumn("label", F.col("f.label")), "proposals")
+    proposals = staged(rows.select(F.explode(forms).alias("f")).withColumn("label", F.col("f.label")), "proposals")
     even = F.xxhash64("f") % 2 == 0
     names = [n for n in proposals.schema["f"].dataType.names if n not in ("start", "end", "known", "label")]
     score = fit_score(proposals.filter(even), {n: F.col(f"f.{n}") for n in names}, "label", "f")
     least = score and _threshold(proposals.filter(~even), score)
-    rows = rows.withColumn("base", F.array_sort(F.transform("_exact", _place)))
-    added = F.expr(f"filter(_forms, f -> not f.known and {score} >= {least})") if least else F.slice("_forms", 1, 0)
+    rows = rows.withColumn("base", F.array_sort(F.transform(exact_spans, _place)))
+    added = F.expr(f"filter({forms}, f -> not f.known and {score} >= {least})") if least else F.slice(forms, 1, 0)
     rows = rows.withColumn("found", F.array_sort(F.concat("base", F.transform(added, _place))))
-    return rows.drop("_exact", "_loose", "_forms")
+    return rows.drop(exact_spans, loose_spans, forms)
 
 
 def as_text(spans: Column) -> Column:

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cifharvest.llm.common import blocks, raw_texts, staged, text_key
+from cifharvest.llm.common import blocks, free_names, raw_texts, staged, text_key
 from cifharvest.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -132,9 +132,10 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text: str = "tex
     its group only if no member has an id.
     """
     groups = simhash_groups(docs, id_col, text)
+    key, first, copy = free_names(docs, "key", "first", "copy")
     chosen = groups.groupBy("component").agg(
-        F.min(F.struct(F.col(id_col).isNull(), F.col(id_col).alias("id"), F.col("text_key").alias("key"))).alias("_first"))
-    keyed = docs.withColumn("_key", text_key(text))
-    stands = keyed.join(chosen, keyed[id_col].eqNullSafe(F.col("_first.id")) & (keyed["_key"] == F.col("_first.key")), "left_semi")
-    copies = Window.partitionBy(id_col, "_key").orderBy("_key")
-    return stands.withColumn("_copy", F.row_number().over(copies)).filter("_copy = 1").select(docs.columns)
+        F.min(F.struct(F.col(id_col).isNull(), F.col(id_col).alias("id"), F.col("text_key").alias("key"))).alias(first))
+    keyed = docs.withColumn(key, text_key(text))
+    same = keyed[id_col].eqNullSafe(F.col(f"{first}.id")) & (keyed[key] == F.col(f"{first}.key"))
+    copies = Window.partitionBy(id_col, key).orderBy(key)
+    return keyed.join(chosen, same, "left_semi").withColumn(copy, F.row_number().over(copies)).filter(F.col(copy) == 1).select(docs.columns)

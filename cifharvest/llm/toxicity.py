@@ -119,17 +119,19 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text: str
           rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Fit on at most ``rows`` labelled documents, chosen by a hash of their id.
 
-    Null ids and labels other than 0 and 1 are left out.  Without any toxic
-    row all documents score 0.
+    Null ids and labels other than 0 and 1 are left out; a repeated row counts
+    as often as it is there.  Without any toxic row, as in an empty table, all
+    documents score 0.
     """
     sample = (labels.filter(F.col(label).isin(0, 1) & F.col(id_col).isNotNull())
               .select(F.col(id_col).alias("_id"), F.col(label).cast("int").alias("_label"))
               .orderBy(F.xxhash64("_id"), "_id", "_label").limit(rows))
-    picked = docs.join(F.broadcast(sample), F.col(id_col) == F.col("_id")).select("_id", "_label", text)
+    texts = docs.select(F.col(id_col).alias("of"), F.col(text).alias("text"))
+    picked = texts.join(F.broadcast(sample), F.col("of") == F.col("_id")).select("_id", "_label", "text")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, text):
-            words = [words_of(t) for t in raw_texts(block, text)]
+        for block in blocks(batches):
+            words = [words_of(t) for t in raw_texts(block)]
             swapped = [None if SWAPS.keys().isdisjoint(w) else _terms({SWAPS.get(x, x) for x in w}) for w in words]
             yield pa.RecordBatch.from_arrays(
                 [block.column("_id"), block.column("_label"), pa.array([_terms(w) for w in words], pa.binary()),
@@ -141,15 +143,18 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text: str
     return fit([r[1:] for r in order[:rows]])
 
 
-def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """``docs`` with ``toxicity``, the score of each whole text.
+def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", out: str = "toxicity") -> DataFrame:
+    """``docs`` with the score of each whole text as ``out``, in place of a column of that name.
 
-    Null and empty texts get the score of a text without known words.
+    Null and empty texts get the score of a text without known words.  Repeated
+    rows score alike; an empty table gives an empty result.
     """
+    docs = docs.drop(out)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, tuple[int, ...]] = {}
         for block in blocks(batches, text):
             scores = model.scores(raw_texts(block, text), known)
-            yield pa.RecordBatch.from_arrays([*block.columns, pa.array(scores)], [*block.schema.names, "toxicity"])
+            yield pa.RecordBatch.from_arrays([*block.columns, pa.array(scores)], [*block.schema.names, out])
 
-    return docs.mapInArrow(run, docs.withColumn("toxicity", F.lit(0.0)).schema)
+    return docs.mapInArrow(run, docs.withColumn(out, F.lit(0.0)).schema)

@@ -67,6 +67,10 @@ def test_near_duplicate_vectors(spark, vectors, monkeypatch):
     assert forest.near_duplicate_vectors(spark.createDataFrame(vectors, SCHEMA).limit(0)).count() == 0
 
 
+def labelled(spark, wanted, unwanted):
+    return spark.createDataFrame([(u, True) for u in wanted] + [(u, False) for u in unwanted], "url string, wanted boolean")
+
+
 def test_url_parts_rules_and_verdicts(spark):
     # The hosts are invented.
     cases = {
@@ -75,21 +79,47 @@ def test_url_parts_rules_and_verdicts(spark):
         "http://b.org/fr/": ("b.org", "/fr/", "org/fr/", "allow"), "http://notexample.com/de/": ("notexample.com", "/de/", None, "allow"),
         "no scheme": ("", "", None, "allow"), None: ("", "", None, "allow"),
     }
-    pages = [(i, u) for i, u in enumerate(cases)]
-    got = urls.judge(spark.createDataFrame(pages, "page_id long, url string")).collect()
-    assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in got} == cases
-    plain = [(i, f"http://site{i % 40}.com/en/{i}") for i in range(900)]
-    bad = [(i, f"http://{w}-{n}-win.com/en/{i}") for i, (w, n) in enumerate((w, n) for w in ("casino", "pills") for n in range(60))]
-    new = [(9000, "http://casino-99-win.com/en/7"), (9001, "http://site3.com/en/12")]
-    got = {r.page_id: r.verdict for r in urls.judge(spark.createDataFrame(plain + bad + new, "page_id long, url string")).filter("page_id >= 9000").collect()}
-    assert got == {9000: "block", 9001: "allow"}
+    none = labelled(spark, [], [])
+    pages = spark.createDataFrame([(i, u, 7.5, "x", "y") for i, u in enumerate(cases)] * 2, "page_id long, url string, rate double, suffix string, form string")
+    got = urls.judge(pages, none).collect()
+    assert len(got) == 2 * len(cases) and {r.url: (r.host, r.path, r.rule, r.verdict) for r in got} == cases
+    assert {(r.rate, r.suffix, r.form) for r in got} == {(7.5, "x", "y")}
+    assert urls.judge(pages.limit(0), none).count() == 0
+    plain = [f"http://site{i % 40}.com/en/{i}" for i in range(900)]
+    bad = [f"http://garden-{n}-{w}.com/en/{i}" for i, (w, n) in enumerate((w, n) for w in ("river", "stone") for n in range(60))]
+    new = spark.createDataFrame([("http://cloud-99-win.com/en/7",), ("http://site3.com/en/12",)], "url string")
+    assert [r.verdict for r in urls.judge(new, labelled(spark, plain, bad)).orderBy("url").collect()] == ["block", "allow"]
 
 
 def test_rare_suffixes_keep_their_rates(spark):
     # The hosts are invented; only their suffixes tell them apart.
     letters = "abcdefghijklmnop"
     suffixes = [a + b for a in letters for b in letters]
-    hosts = [f"{'casino' if s[0] == 'a' and n < 8 else 'garden'}.{s}" for s in suffixes for n in range(10)]
-    hosts += [f"{'casino' if n < 4 else 'garden'}.zz" for n in range(5)]
-    got = urls.judge(spark.createDataFrame([(f"http://{h}/",) for h in hosts], "url string")).collect()
-    assert {r.host: r.verdict for r in got} == {h: "block" if h.split(".")[1][0] in "az" else "allow" for h in hosts}
+    hosts = [(f"garden{n}.{s}", s[0] == "a") for s in suffixes for n in range(10, 30)]
+    known = labelled(spark, [f"http://{h}/" for h, bad in hosts if not bad], [f"http://{h}/" for h, bad in hosts if bad])
+    new = spark.createDataFrame([(f"http://forest{n}.{s}/",) for s in suffixes for n in (71, 72)], "url string")
+    got = urls.judge(new, known).collect()
+    assert {r.host: r.verdict for r in got} == {r.host: "block" if r.host.split(".")[1][0] == "a" else "allow" for r in got}
+
+
+def test_verdicts_of_most_people(spark):
+    rows = [(1, "http://A.b/x", "p", False, 1), (2, "http://A.b/x", "p", True, 2), (3, "http://A.b/x", "q", True, 1), (4, "http://A.b/x", "r", False, 1),
+            (5, "c.d?e", "p", None, 3), (6, "c.d?e", "p", False, 2), (7, "c.d?e", "p", True, 2), (8, "c.d?e", "p", False, 1),
+            (9, "draw", "p", True, 1), (10, "draw", "q", False, 1), (11, "unsure", "p", None, 1)]
+    table = spark.createDataFrame(rows, "verdict_id long, url string, judge string, wanted boolean, judged_at long")
+    got = {tuple(r) for r in urls.agreed_verdicts(table).select("url", "host", "wanted", "votes").collect()}
+    assert got == {("http://A.b/x", "a.b", True, 3), ("c.d?e", "c.d", True, 1)}
+
+
+def test_predictions_come_from_other_hosts(spark):
+    def predicted(reversed_host):
+        rows = [(f"http://h{i % 25}.org/{'list?p=1&q=2' if i % 3 else 'text'}/{i}", f"h{i % 25}", (i % 3 == 0) != (i % 25 == reversed_host)) for i in range(500)]
+        return {r.url: r.predicted for r in urls.predict_held_out(spark.createDataFrame(rows, "url string, host string, wanted boolean")).collect()}
+
+    plain, other = predicted(None), predicted(7)
+    assert all(plain[u] == ("list" not in u) for u in plain)
+    assert {u: p for u, p in plain.items() if "//h7." in u} == {u: p for u, p in other.items() if "//h7." in u}
+    one = spark.createDataFrame([("http://a/", "a", True), ("http://a/b", "a", False)], "url string, host string, wanted boolean")
+    assert [r.predicted for r in urls.predict_held_out(one).collect()] == [None, None]
+    two = one.union(spark.createDataFrame([("http://b/", "b", True)], one.schema))
+    assert {r.url: r.predicted is None for r in urls.predict_held_out(two).collect()} == {"http://a/": False, "http://a/b": False, "http://b/": False}
