@@ -9,7 +9,7 @@ from cifharvest.functions.cif import first_block, number_of, token_after, tokens
 from cifharvest.operators.common import NORMAL, TEST, id_order, integer_text, spread_scan, written
 from cifharvest.operators.patterns import merge_pattern_params
 from cifharvest.operators.reports import NUMBER, valid_content
-from cifharvest.operators.triage import first_of_each, landing_dedupe
+from cifharvest.operators.triage import first_moved, landing_dedupe
 
 CELL = {"a": "_cell_length_a", "b": "_cell_length_b", "c": "_cell_length_c", "alpha": "_cell_angle_alpha",
         "beta": "_cell_angle_beta", "gamma": "_cell_angle_gamma", "volume": "_cell_volume"}
@@ -26,7 +26,7 @@ def structure_table(payloads: DataFrame) -> DataFrame:
     named = tokens.withColumn("tokens", first_block(F.col("tokens"))).withColumn("names", F.transform("tokens", F.lower))
     found = named.select(*kept, *(token_after(F.col("tokens"), F.col("names"), name).alias(column)
                                  for column, name in (CELL | OTHERS).items()))
-    found = first_of_each(found, ["id"], F.desc("received_at"), F.desc("response_id"))
+    found = first_moved(found, ["id"], F.desc("received_at"), F.desc("response_id"))
     values = found.select("id", *(value_of(F.col(column)).alias(column) for column in CELL | OTHERS))
     return values.select("id", *(number_of(F.col(column)).alias(column) for column in CELL), "space_group",
                          *(whole_number_of(F.col(column)).alias(column) for column in ("space_group_number", "publication_year")))

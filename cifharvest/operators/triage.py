@@ -10,11 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cifharvest.operators.common import written
+
 OK, BAD_TYPE, QUOTA, HTTP_ERROR, NETWORK_ERROR = (
     "ok", "bad_content_type", "quota_exceeded", "http_error", "network_error")
 
 # Body of the 403 response that ends a run's structure-file downloads.
 QUOTA_TEXT = "Cif download limit exceeded"
+#: The most places of rows that are sent to all tasks, about 10 MB.
+BROADCAST_ROWS = 100_000
 SEARCH_CONTENT_TYPE = "application/xml"
 
 
@@ -58,15 +62,28 @@ def payload_index(payloads: DataFrame, with_size: bool = False) -> DataFrame:
     return by_status.union(payloads.filter(refused).select(*cols, payload_outcome().alias("outcome"))).distinct()
 
 
+def _ranked(responses: DataFrame, keys: list[str], *order: Column) -> DataFrame:
+    return responses.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order, "place")))
+
+
+def first_moved(responses: DataFrame, keys: list[str], *order: Column) -> DataFrame:
+    """One row per ``keys``, the first in ``order``; ``place`` settles ties and is dropped.
+
+    Whole rows move once, and not at all if they are already dealt out by some of the keys.
+    """
+    return _ranked(responses, keys, *order).filter("_rank = 1").drop("_rank", "place")
+
+
 def first_of_each(responses: DataFrame, keys: list[str], *order: Column) -> DataFrame:
-    """One row per ``keys``, the first in ``order``.
+    """As :func:`first_moved`, but without moving any content while few rows are left out.
 
-    ``responses`` have a ``place``, which settles ties and is dropped.  The rows
-    move once, whatever the number of rows left out, and not at all if they are
-    already dealt out by some of the keys.
+    Only keys and places are shuffled to find the rows to leave out.  Up to
+    ``BROADCAST_ROWS`` of them are filtered out on the scan.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order, "place"))
-    return responses.withColumn("_rank", rank).filter("_rank = 1").drop("_rank", "place")
+    others = written(_ranked(responses, keys, *order).filter("_rank > 1").select("place"), "replaced-rows")
+    if others.count() > BROADCAST_ROWS:
+        return first_moved(responses, keys, *order)
+    return responses.join(F.broadcast(others), "place", "left_anti").drop("place")
 
 
 def landing_dedupe(payloads: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cifharvest.functions.paths import artifact_path, run_folder
-from cifharvest.operators.triage import first_of_each
+from cifharvest.operators.triage import first_moved
 
 #: Payloads in one file of the store, about.
 FILE_ROWS = 20_000
@@ -35,7 +35,7 @@ def stored_for(payloads: DataFrame, wanted: DataFrame) -> DataFrame:
     folders = F.broadcast(folders.join(files, ["run_id", "kind"]))  # a row for each run and kind
     dealt = (ok.join(folders, ["run_id", "kind"]).withColumn("file", F.pmod(F.xxhash64("id"), "files"))
              .repartition("run_id", "kind", "file"))
-    latest = first_of_each(dealt, ["run_id", "kind", "file", "id"], F.desc("received_at"), F.desc("response_id"))
+    latest = first_moved(dealt, ["run_id", "kind", "file", "id"], F.desc("received_at"), F.desc("response_id"))
     return latest.select("run_id", "id", "kind", artifact_path(F.col("folder"), F.col("kind"), F.col("id")).alias("path"),
                          "content")
 

@@ -6,9 +6,11 @@ from collections import Counter
 import pytest
 
 from cifharvest import schemas
+from cifharvest.operators import triage
 from cifharvest.operators.properties import project_properties
 from cifharvest.operators.reports import new_entries_per_run
 from cifharvest.operators.search import xml_extract_ids
+from cifharvest.operators.triage import landing_dedupe
 from cifharvest.functions.params import overrides
 from cifharvest.plans import jobs
 from cifharvest.sinks.payloads import stored_payloads
@@ -61,6 +63,13 @@ def test_content_moves_once(spark, data_root):
     assert sum(" Exchange " in text for text in plan.split("\n")[:line]) == 1 and "SortMergeJoin" not in "".join(plan.split("\n")[:line])
 
 
+def test_many_copies_are_left_out_like_few(spark, data_root, monkeypatch):
+    placed = Landed.load(spark, f"{data_root}/odd").placed_payloads
+    few = sorted(landing_dedupe(placed).drop("content").collect(), key=str)
+    monkeypatch.setattr(triage, "BROADCAST_ROWS", 0)
+    assert few == sorted(landing_dedupe(placed).drop("content").collect(), key=str) and len(few) < placed.count()
+
+
 @pytest.fixture(scope="module")
 def catalogue(data_root):
     """Entries of the small odd tables with the amounts that a plain model finds in their formulas."""
