@@ -13,6 +13,8 @@ from cifharvest.llm.common import blocks, free_names, raw_texts, staged, text_ke
 
 #: Enough to take single boilerplate lines, and to spare one- and two-word lines between unique ones.
 MIN_WORDS = 3
+#: A run with more copies than this, and more than this share of all, meets its first place without a shuffle.
+FREQUENT_RUNS, FREQUENT_SHARE = 500, 1e-5
 PLACE = ["doc", "text_key", "pos"]
 
 
@@ -43,6 +45,14 @@ def _with_run_lengths(lines: DataFrame, min_words: int) -> DataFrame:
     return lines.withColumn("size", F.coalesce(after, to_end) - F.col("pos")).select(*PLACE, "rank", "size")
 
 
+def _with_first(runs: DataFrame, first: DataFrame, names: list[str]) -> DataFrame:
+    """Give each run the first place of its name; runs of a very frequent name stay where they are."""
+    most = max(FREQUENT_RUNS, int(runs.count() * FREQUENT_SHARE))
+    frequent = F.broadcast(first.filter(F.col("n") > most))  # at most 1 / FREQUENT_SHARE rows
+    others = runs.join(frequent.select(names), names, "left_anti").join(first, names)
+    return runs.join(frequent, names).unionByName(others)
+
+
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """The maximal runs of lines that are later copies: ``doc``, ``text_key``, ``first_line`` and ``n_lines``.
 
@@ -75,7 +85,7 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text: str = "text", m
     place = F.struct(F.col("doc").isNull(), "doc", "text_key", "pos")
     names = ["size", "rank", "last"]
     first = runs.groupBy(*names).agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    later = runs.join(first, names).filter(place != F.col("first"))
+    later = _with_first(runs, staged(first, "first-runs"), names).filter(place != F.col("first"))
     order = Window.partitionBy("doc", "text_key").orderBy("pos")
     reach = F.max(F.col("pos") + F.col("size")).over(order.rowsBetween(Window.unboundedPreceding, -1))
     opened = later.withColumn("new", (F.coalesce(reach, F.lit(-1)) < F.col("pos")).cast("int"))

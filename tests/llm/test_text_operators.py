@@ -50,8 +50,9 @@ def test_repeated_passages(spark, texts, monkeypatch, frequent):
         assert (got[n].text, got[n].n_words, got[n].n_removed) == (kept, len(ws), len(gone))
 
 
-@pytest.mark.parametrize("min_words", [50, 3])
-def test_repeated_lines(spark, texts, min_words):
+@pytest.mark.parametrize("min_words,frequent", [(50, 500), (3, 500), (3, 2)])
+def test_repeated_lines(spark, texts, monkeypatch, min_words, frequent):
+    monkeypatch.setattr(line_runs, "FREQUENT_RUNS", frequent)
     got = {r.doc_id: r for r in line_runs.remove_repeated_lines(documents(spark, texts), min_words=min_words).collect()}
     seen = set()
     for n, text in enumerate(texts):
