@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,6 +28,22 @@ def matrix(column: pa.Array, size: int) -> np.ndarray:
     return pc.list_flatten(column).to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
 
 
+def by_length(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A batch's vectors as one matrix for each length, with their places in the batch."""
+    lengths = pc.list_value_length(column).to_numpy(zero_copy_only=False)
+    for size in np.unique(lengths):
+        places = np.flatnonzero(lengths == size)
+        yield places, matrix(column if len(places) == len(column) else column.take(pa.array(places)), size)
+
+
+def matrices(column: pa.Array, starts: list[int]) -> Iterator[np.ndarray]:
+    """A batch's vectors as one matrix for each group; a group holds vectors of one length."""
+    numbers = pc.list_flatten(column).to_numpy(zero_copy_only=False).astype(np.float64)
+    ends = np.concatenate([[0], np.cumsum(pc.list_value_length(column).to_numpy(zero_copy_only=False), dtype=np.int64)])
+    for start, end in zip(starts, [*starts[1:], len(column)]):
+        yield numbers[ends[start]:ends[end]].reshape(end - start, -1)
+
+
 def unit(rows: np.ndarray) -> np.ndarray:
     """Vectors of length one; scaled by their largest part first, so that no square overflows."""
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)

@@ -46,6 +46,44 @@ def test_few_rows_are_all_found(spark, vectors):
     assert neighbours.nearest_neighbours(few.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def clustered(n):
+    """Vectors around 100 centres, spread in six directions each."""
+    rng = np.random.default_rng(7)
+    centres, spread, at = rng.standard_normal((100, 32)), rng.standard_normal((100, 6, 32)), rng.integers(0, 100, n)
+    return (centres[at] + 0.3 * np.einsum("nd,ndk->nk", rng.standard_normal((n, 6)), spread[at])).astype(np.float32)
+
+
+def test_smaller_share_is_compared_in_larger_tables(spark):
+    shares = []
+    for n in (2_000, 20_000):
+        data = clustered(n)
+        rows = spark.createDataFrame(enumerate(data.tolist()), "vec_id long, embedding array<float>")
+        found = neighbours.nearest_neighbours(rows, F.col("vec_id") % 50 == 0).collect()
+        wide = data.astype(float) / np.linalg.norm(data.astype(float), axis=1)[:, None]
+        near = wide[::50] @ wide.T
+        near[np.arange(n // 50), np.arange(0, n, 50)] = -2
+        true = np.argsort(-near, axis=1)[:, :5]
+        assert sum(r.vec_id in true[r.query_id // 50] for r in found) >= 0.9 * true.size
+        pairs = [(wide[i * 50], wide[j]) for i in range(len(true)) for j in true[i]]
+        functions = neighbours._functions(pairs, neighbours.TABLES, neighbours.WIDTH, neighbours.PROBES)
+        hashes = neighbours.Hashes(32, functions, neighbours.TABLES, neighbours.WIDTH)
+        buckets, probes = hashes.buckets(wide), hashes.probes(wide[::50], neighbours.PROBES)
+        shares.append(np.mean([np.isin(buckets, p).any(axis=1).mean() for p in probes]))
+    assert shares[1] < shares[0] / 3
+
+
+def test_vectors_of_each_length_are_searched(spark):
+    rng = np.random.default_rng(3)
+    data = [rng.standard_normal(size).tolist() for size in (8, 5, 8, 8, 5, 8, 5, 3)]
+    found = neighbours.nearest_neighbours(spark.createDataFrame(enumerate(data), "vec_id long, embedding array<double>"), F.lit(True), k=2).collect()
+    unit = [np.array(v) / np.linalg.norm(v) for v in data]
+    want = {}
+    for q, a in enumerate(unit):
+        near = sorted((-(a @ b), i) for i, b in enumerate(unit) if i != q and len(b) == len(a))
+        want |= {(q, rank): i for rank, (_, i) in enumerate(near[:2], 1)}
+    assert {(r.query_id, r["rank"]): r.vec_id for r in found} == want
+
+
 def test_near_duplicate_vectors(spark, vectors, monkeypatch):
     monkeypatch.setattr(forest, "LEAF_ROWS", 60)
     monkeypatch.setattr(forest, "BLOCK_ROWS", 50)
