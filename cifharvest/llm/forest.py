@@ -12,43 +12,54 @@ from pyspark.sql import functions as F
 
 from cifharvest.llm.common import staged
 from cifharvest.llm.components import connected_components
-from cifharvest.llm.vectors import cosines, matrix, unit, usable, usual_length
+from cifharvest.llm.vectors import by_length, cosines, matrix, unit, usable
 
 LEAST_COSINE = 0.93
-TREES, LEAF_ROWS, BLOCK_ROWS = 3, 1_024, 1_500
+TREES, LEAF_ROWS, BLOCK_ROWS = 8, 1_024, 1_500
 #: Rows this close to a split go to both sides.  In standard deviations of a
 #: projection; two vectors at the least cosine differ by 0.37 of them.
-OVERLAP = 0.4
+OVERLAP = 0.2
+#: How often a row can go to both sides on its way down.  It bounds the copies
+#: of a row to 4 in each tree, however deep the trees grow.
+SPILLS = 2
 
 
-def _leaves(rows: DataFrame, size: int, levels: int) -> DataFrame:
+def _leaves(rows: DataFrame, levels: int) -> DataFrame:
     """The leaves of each row (``rep``, ``leaf``) in all trees.
 
-    The trees start with the labels.  At each level every node splits at the
-    median along a random line.  A node stays whole when it is small, or so
-    dense that half of it would go to both sides.
+    The trees start with the labels and vector lengths.  At each level every
+    node splits at the median along a random line.  A node stays whole when it
+    is small, or so dense that half of it would go to both sides.  A label that
+    fits into one leaf has a single tree.
     """
-    lines = np.random.default_rng(5).standard_normal((size, TREES * levels))
-
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines = {}
         for batch in batches:
-            at = (unit(matrix(batch.column("vector"), size)) @ lines).reshape(-1, levels)
-            tree = np.tile(np.arange(TREES, dtype=np.int32), batch.num_rows)
-            row = pa.array(np.repeat(np.arange(batch.num_rows), TREES))
-            spots = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * levels), pa.array(at.ravel()))
-            yield pa.RecordBatch.from_arrays([batch.column("rep").take(row), batch.column("label").take(row), pa.array(tree), spots], ["rep", "label", "tree", "at"])
-
-    label = rows.schema["label"].dataType.simpleString()
-    nodes = rows.select("rep", "label", "vector").mapInArrow(project, f"rep long, label {label}, tree int, at array<double>")
-    nodes = staged(nodes.select("rep", F.xxhash64("tree", "label").alias("leaf"), "at"), "tree-nodes")
+            for places, data in by_length(batch.column("vector")):
+                size = data.shape[1]
+                if size not in lines:
+                    lines[size] = np.random.default_rng((5, size)).standard_normal((size, TREES * levels))
+                at = (unit(data) @ lines[size]).reshape(-1, levels)
+                tree = np.tile(np.arange(TREES, dtype=np.int32), len(data))
+                row = pa.array(np.repeat(places, TREES))
+                spots = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * levels), pa.array(at.ravel()))
+                yield pa.RecordBatch.from_arrays([batch.column("rep").take(row), batch.column("root").take(row), pa.array(tree), spots], ["rep", "root", "tree", "at"])
+
+    rows = rows.select("rep", F.xxhash64("label", F.size("vector")).alias("root"), "vector")
+    large = staged(rows.groupBy("root").count().filter(F.col("count") > LEAF_ROWS).select("root"), "large-labels")
+    small = rows.join(large, "root", "left_anti").select("rep", F.col("root").alias("leaf"))
+    nodes = rows.join(large, "root", "left_semi").select("rep", "root", "vector").mapInArrow(project, "rep long, root long, tree int, at array<double>")
+    nodes = staged(nodes.select("rep", F.xxhash64("tree", "root").alias("leaf"), F.lit(SPILLS).alias("spills"), "at"), "tree-nodes")
     for level in range(levels):
         spot = F.col("at")[level]
         middle = nodes.groupBy("leaf").agg(F.count("*").alias("n"), F.percentile_approx(spot, [0.25, 0.5, 0.75], 1000).alias("q"))
         middle = middle.filter((F.col("n") > LEAF_ROWS) & (F.col("q")[2] - F.col("q")[0] > 2 * OVERLAP)).select("leaf", F.col("q")[1].alias("middle"))
-        sides = F.array_compact(F.array(F.when(spot <= F.col("middle") + OVERLAP, 0), F.when(spot > F.col("middle") - OVERLAP, 1)))
+        spilled = (F.col("spills") > 0) & (F.abs(spot - F.col("middle")) < OVERLAP)
+        sides = F.when(spilled, F.array(F.lit(0), F.lit(1))).otherwise(F.array((spot > F.col("middle")).cast("int")))
         split = nodes.join(middle, "leaf", "left").withColumn("side", F.explode(F.when(F.col("middle").isNull(), F.array(F.lit(-1))).otherwise(sides)))
-        nodes = staged(split.select("rep", F.when(F.col("side") < 0, F.col("leaf")).otherwise(F.xxhash64("leaf", "side")).alias("leaf"), "at"), "tree-nodes")
-    return nodes.select("rep", "leaf")
+        nodes = staged(split.select("rep", F.when(F.col("side") < 0, F.col("leaf")).otherwise(F.xxhash64("leaf", "side")).alias("leaf"),
+                                    (F.col("spills") - F.coalesce(spilled, F.lit(False)).cast("int")).alias("spills"), "at"), "tree-nodes")
+    return nodes.select("rep", "leaf").union(small)
 
 
 def _forest_edges(linked: np.ndarray) -> list[tuple[int, int]]:
@@ -66,9 +77,9 @@ def _forest_edges(linked: np.ndarray) -> list[tuple[int, int]]:
     return edges
 
 
-def _links(rows: pa.Table, size: int, least: float) -> tuple[list, list, list] | None:
+def _links(rows: pa.Table, least: float) -> tuple[list, list, list] | None:
     """Verified links in one cell of a leaf: counts for its rows and edges that connect them."""
-    data, block = matrix(rows.column("vector").combine_chunks(), size), rows.column("block").to_numpy()
+    data, block = matrix(rows.column("vector").combine_chunks(), len(rows.column("vector")[0])), rows.column("block").to_numpy()
     reps, copies = rows.column("rep").to_numpy(), rows.column("copies").to_numpy()
     near = unit(data)
     near = near @ near.T
@@ -102,21 +113,22 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector: s
     Rows of one label are linked when their cosine is ``least`` or more.  Equal
     vectors are compared once.  Vectors that share a leaf of any tree are
     compared, leaves too large for one task in blocks; only counts and a
-    spanning forest leave a task, never pairs.
+    spanning forest leave a task, never pairs.  Labels of up to ``LEAF_ROWS``
+    different vectors are compared completely.
 
-    Rows with a null label or id, or a vector that is null, zero, not finite or
-    of an unusual length, have no links and stand for themselves.  A repeated
-    row is linked to its copy.  An empty table gives an empty result.
+    Only vectors of equal length are compared.  Rows with a null label or id,
+    or a vector that is null, zero or not finite, have no links and stand for
+    themselves.  A repeated row is linked to its copy.  An empty table gives an
+    empty result.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector).alias("vector"), F.col(label).alias("label"))
     rows = rows.withColumn("ok", usable("vector") & F.col("label").isNotNull() & F.col("id").isNotNull())
-    size = usual_length(rows.filter("ok"), "vector")
-    rows = rows.withColumn("h", F.when(F.col("ok") & (F.size("vector") == size), F.xxhash64("vector"))).withColumn("g", F.hash("vector"))
+    rows = rows.withColumn("h", F.when(F.col("ok"), F.xxhash64("vector"))).withColumn("g", F.hash("vector"))
     same = ["label", "h", "g"]
     classes = staged(rows.filter("h is not null").groupBy(*same).agg(F.min("id").alias("rep"), F.count("*").alias("copies"), F.any_value("vector").alias("vector")), "vectors")
     largest = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 1
     levels = max(1, ceil(log2(largest / LEAF_ROWS)) + 2) if largest > LEAF_ROWS else 1
-    leaves = _leaves(classes, max(size, 1), levels)
+    leaves = _leaves(classes, levels)
     blocks = leaves.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")).filter("blocks > 1")
     listed = leaves.groupBy("rep").agg(F.collect_set("leaf").alias("leaves")).join(classes.select("rep", "label", "copies", "vector"), "rep")
     spread = listed.withColumn("leaf", F.explode("leaves")).join(staged(blocks, "large-leaves"), "leaf", "left")
@@ -125,7 +137,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector: s
         "leaf", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "rep", "copies", "vector", "leaves")
 
     def compare(rows_in: pa.Table) -> pa.Table:
-        found = _links(rows_in, size, least) or ([], [], [])
+        found = _links(rows_in, least) or ([], [], [])
         return pa.table([pa.array(c, pa.int64()) for c in found], ["a", "b", "links"])
 
     found = staged(cells.groupBy("leaf", "low", "high").applyInArrow(compare, "a long, b long, links long"), "vector-links")

@@ -105,6 +105,32 @@ def test_near_duplicate_vectors(spark, vectors, monkeypatch):
     assert forest.near_duplicate_vectors(spark.createDataFrame(vectors, SCHEMA).limit(0)).count() == 0
 
 
+def test_copies_stay_bounded_and_planted_links_are_found(spark, monkeypatch):
+    monkeypatch.setattr(forest, "LEAF_ROWS", 100)
+    copies = []
+    for n in (1_000, 10_000):
+        rng = np.random.default_rng(n)
+        data = rng.standard_normal((n, 32))
+        data /= np.linalg.norm(data, axis=1)[:, None]
+        aside = rng.standard_normal((n // 10, 32))
+        aside -= (aside * data[:n // 10]).sum(axis=1, keepdims=True) * data[:n // 10]
+        # Each tenth vector gets a neighbour at cosine 0.95.
+        data[n // 10:n // 5] = 0.95 * data[:n // 10] + (1 - 0.95 ** 2) ** 0.5 * aside / np.linalg.norm(aside, axis=1)[:, None]
+        rows = spark.createDataFrame([(i, v, 1) for i, v in enumerate(data.tolist())], "vec_id long, embedding array<double>, label int")
+        got = {r.vec_id: r for r in forest.near_duplicate_vectors(rows).collect()}
+        assert sum(got[i + n // 10].component_id == i for i in range(n // 10)) >= 0.95 * n // 10
+        leaves = forest._leaves(rows.select(F.col("vec_id").alias("rep"), "label", F.col("embedding").alias("vector")), 9)
+        copies.append(leaves.count() / n)
+        assert leaves.groupBy("rep").count().agg(F.max("count")).first()[0] <= forest.TREES * 2 ** forest.SPILLS
+    assert copies[1] < 1.5 * copies[0]
+
+
+def test_vectors_of_each_length_are_linked(spark):
+    rows = [(1, [1.0, 2.0], 0), (2, [1.0, 2.1], 0), (3, [1.0, 2.0, 0.0], 0), (4, [1.0, 2.1, 0.0], 0), (5, [3.0], 0)]
+    got = forest.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {(r.vec_id, r.n_links, r.component_id) for r in got} == {(1, 1, 1), (2, 1, 1), (3, 1, 3), (4, 1, 3), (5, 0, 5)}
+
+
 def labelled(spark, wanted, unwanted):
     return spark.createDataFrame([(u, True) for u in wanted] + [(u, False) for u in unwanted], "url string, wanted boolean")
 
