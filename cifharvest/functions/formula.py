@@ -214,6 +214,17 @@ def with_reduced_formula(df: DataFrame, amounts: str, en_map: str, out: str = "r
     return evaluate_once(df.drop(ord_col, red_col, pg_col, g_col), out)
 
 
+def with_composition(df: DataFrame, amounts: str, out: str = "composition") -> DataFrame:
+    """Add ``out``: the amounts in order of their symbols, without their common
+    divisor if all are whole."""
+    items, divisor = F.col(amounts), f"__{out}_divisor"
+    whole = F.forall(items, lambda x: x["amt"] == F.floor(x["amt"]))
+    df = df.withColumn(divisor, F.when(whole, F.aggregate(
+        items, F.lit(0).cast("bigint"), lambda acc, x: _gcd(acc, x["amt"].cast("bigint")))).otherwise(1))
+    return df.withColumn(out, F.array_sort(F.transform(items, lambda x: F.struct(
+        x["sym"].alias("sym"), _dec(x["amt"] / F.col(divisor)).alias("amt"))))).drop(divisor)
+
+
 def with_reduced_from_text(df: DataFrame, formula: str, en_map: str, out: str = "reduced_formula") -> DataFrame:
     """Add ``out``: reduced formula straight from a formula text column."""
     tmp = f"__{out}_amounts"

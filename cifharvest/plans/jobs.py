@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cifharvest.operators import catalog as cat
 from cifharvest.operators import ledger as led
-from cifharvest.operators import patterns, peaks, planning, properties as props, realignment, reports, search, structures, triage
+from cifharvest.operators import lattices, patterns, peaks, planning, properties as props, realignment, reports, search, structures, triage
 from cifharvest.operators.common import spread_scan
 from cifharvest.operators.custom_properties import custom_property_rows
 from cifharvest.plans.harvest import Harvest
@@ -297,6 +297,11 @@ def element_count_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.element_count_mismatch(_catalog(h), h.en_map)
 
 
+def element_substitutions(spark: SparkSession, data_dir: str) -> DataFrame:
+    h = _h(spark, data_dir)
+    return cat.element_substitutions(_catalog(h), h.en_map)
+
+
 def approx_top_formulas(spark: SparkSession, data_dir: str) -> DataFrame:
     h = _h(spark, data_dir)
     return cat.approx_top_formulas(_catalog(h), h.en_map)
@@ -419,6 +424,12 @@ def structure_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return structures.structure_table(Landed.load(spark, data_dir).placed_payloads)
 
 
+def structure_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    h = _h(spark, data_dir)
+    return lattices.structure_duplicates(structures.structure_table(h.landed.placed_payloads),
+                                         cat.catalog_reduced_formulas(_catalog(h), h.en_map))
+
+
 def pattern_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = Landed.load(spark, data_dir)
     return structures.pattern_matches(landed.placed_payloads, landed.runs)
