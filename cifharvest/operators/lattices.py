@@ -64,6 +64,9 @@ def structure_duplicates(structures: DataFrame, formulas: DataFrame) -> DataFram
     same = ["reduced_formula", "space_group_number"]
     entries = written(entries.select("id", *same, "centring", *CELL, F.xxhash64(*same, "centring", *CELL).alias("cell")), "structure-cells")
 
+    shared = written(entries.groupBy(*same).count().filter("count > 1").select(*same), "shared-formulas")
+    entries = entries.join(shared, same, "left_semi")
+
     cells = entries.select("cell", *same, "centring", *CELL).distinct()
     found = spread_scan(written(cells, "different-cells")).select("cell", "centring", *CELL).mapInArrow(
         _described, "cell long, shortest boolean, i int, j int, k int, " + ", ".join(f"{c} double" for c in _SHAPE))
