@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import floor, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cifharvest.functions.lattice import PRIMITIVE, gram, shapes
@@ -17,31 +16,78 @@ from cifharvest.operators.components import connected_components
 LENGTH_SHARE, ANGLE_DEGREES = 0.01, 1.0
 CELL = ["a", "b", "c", "alpha", "beta", "gamma"]
 _SHAPE = ["x", "y", "z", "yz", "xz", "xy"]
+_BINS, _TILE = ["i", "j", "k"], [f"tile_{c}" for c in _SHAPE]
 #: Width of the bins of lengths, as a logarithm; wider than the tolerance.
 _BIN = 0.05
 
 
-def _bins(shape: np.ndarray, reach: float) -> list[tuple[int, int, int]]:
-    """The bins of three lengths that lie within ``reach`` of a shape's."""
-    sides = [sorted({floor((log(x) - reach) / _BIN), floor((log(x) + reach) / _BIN)}) for x in shape[:3]]
-    return [(i, j, k) for i in sides[0] for j in sides[1] for k in sides[2]]
-
-
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each cell's shortest bases in their own bin, and its nearly shortest ones in all bins in reach."""
+    """Each cell's shortest bases in their own bin, and in all bins in reach those that can agree with a shortest one."""
     for batch in batches:
-        rows = []
-        for row in batch.to_pylist():
-            products = gram([row[c] for c in CELL], row["centring"])
-            if products is None:
-                continue
-            shortest, every = shapes(products)
-            for is_shortest, found, reach in ((True, shortest, 0.0), (False, every, 1.01 * LENGTH_SHARE)):
-                rows += [(row["cell"], is_shortest, *place, *shape.tolist()) for shape in found for place in _bins(shape, reach)]
-        if rows:
-            names = ["cell", "shortest", "i", "j", "k", *_SHAPE]
-            types = [pa.int64(), pa.bool_(), *[pa.int32()] * 3, *[pa.float64()] * 6]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+        columns = [batch.column(c).to_numpy(zero_copy_only=False) for c in CELL]
+        products, cells = gram(np.column_stack(columns), batch.column("centring").to_pylist())
+        row, shape, shortest = shapes(products)
+        # A shortest basis has its lengths in order and two angles of at most 90 degrees.
+        ordered = (shape[:, :2] * (1 - LENGTH_SHARE) ** 2 <= shape[:, 1:3] + 2e-5).all(axis=1)
+        near = np.flatnonzero(ordered & (shape[:, 3:5] <= 90 + ANGLE_DEGREES + 2e-5).all(axis=1))
+        reach, own = 1.01 * LENGTH_SHARE, np.flatnonzero(shortest)
+        low, high = (np.floor((np.log(shape[near, :3]) + r) / _BIN).astype("int32") for r in (-reach, reach))
+        found = [(own, True, np.floor(np.log(shape[own, :3]) / _BIN).astype("int32"))]
+        for upper in np.ndindex(2, 2, 2):
+            other = (np.array(upper, bool) <= (low != high)).all(axis=1)
+            found.append((near[other], False, np.where(upper, high, low)[other]))
+        at, bins = np.concatenate([f[0] for f in found]), np.concatenate([f[2] for f in found])
+        kind = np.repeat([f[1] for f in found], [len(f[0]) for f in found])
+        ids = batch.column("cell").to_numpy()[cells[row[at]]]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (ids, kind, *bins.T, *shape[at].T)], ["cell", "shortest", *_BINS, *_SHAPE])
+
+
+def _agree(length_share: float, degrees: float) -> Column:
+    """Whether a basis and the ``other_`` one agree in lengths and angles."""
+    agree = F.col("cell") != F.col("other")
+    for c in _SHAPE[:3]:
+        agree &= F.abs(F.col(c) - F.col(f"other_{c}")) <= length_share * F.greatest(c, f"other_{c}")
+    for c in _SHAPE[3:]:
+        agree &= F.abs(F.col(c) - F.col(f"other_{c}")) <= degrees
+    return agree
+
+
+def _linked(placed: DataFrame, same: list[str]) -> DataFrame:
+    """Cells joined by matches, with their component.
+
+    Shortest bases are laid in tiles as wide as the tolerance, so those of one
+    tile all agree and one of them stands for the tile.  Every basis is compared
+    with these; with the others of a tile only if it can reach them and its cell
+    is not yet joined to theirs.  So very many cells that nearly agree are not
+    compared pair by pair.
+    """
+    tiles = [F.floor(F.log(c) / LENGTH_SHARE) for c in _SHAPE[:3]] + [F.floor(F.col(c) / ANGLE_DEGREES + 0.5) for c in _SHAPE[3:]]
+    shortest = placed.filter("shortest").select("cell", *same, *_BINS, *_SHAPE, *(t.alias(n) for t, n in zip(tiles, _TILE)))
+    tile = [*same, *_BINS, *_TILE]
+    heads = shortest.groupBy(*tile).agg(F.min(F.struct("cell", *_SHAPE)).alias("head"), F.count("*").alias("members"))
+    heads = written(heads.select(*tile, "head.*", "members"), "tiles")
+    crowded = heads.filter("members > 1").select(*tile, F.col("cell").alias("head"))
+    members = written(shortest.join(crowded, tile), "tile-members")
+
+    near = placed.filter("not shortest").select(F.col("cell").alias("other"), *same, *_BINS, *(F.col(c).alias(f"other_{c}") for c in _SHAPE))
+    others = [f"other_{c}" for c in _SHAPE]
+    agree = _agree(LENGTH_SHARE, ANGLE_DEGREES)
+    met = heads.join(near, [*same, *_BINS]).withColumn("agree", agree)
+    met = written(met.filter(F.col("agree") | (F.col("members") > 1) & _agree(2 * LENGTH_SHARE, 2 * ANGLE_DEGREES)), "met-tiles")
+    links = met.filter("agree").select(F.col("cell").alias("a"), F.col("other").alias("b"))
+    links = links.union(members.select("head", "cell"))
+    groups = written(connected_components(links), "linked-cells")
+
+    def component(cell: str) -> DataFrame:
+        return groups.select(F.col("node").alias(cell), F.col("component").alias(f"{cell}_component"))
+
+    apart = met.filter("not agree").select(*tile, "cell", "other", *others).join(component("cell"), "cell").join(component("other"), "other", "left")
+    apart = apart.filter(~F.col("cell_component").eqNullSafe(F.col("other_component"))).drop("cell")
+    more = written(apart.join(members, tile).filter(agree).select(
+        F.col("cell_component").alias("a"), F.coalesce("other_component", "other").alias("b")).distinct(), "more-links")
+    if more.isEmpty():
+        return groups
+    return connected_components(more.union(groups.select("node", "component")))
 
 
 def structure_duplicates(structures: DataFrame, formulas: DataFrame) -> DataFrame:
@@ -71,15 +117,7 @@ def structure_duplicates(structures: DataFrame, formulas: DataFrame) -> DataFram
     found = spread_scan(written(cells, "different-cells")).select("cell", "centring", *CELL).mapInArrow(
         _described, "cell long, shortest boolean, i int, j int, k int, " + ", ".join(f"{c} double" for c in _SHAPE))
     found = written(found, "cell-shapes")
-    placed = found.join(cells.select("cell", *same), "cell")
-    near = placed.filter("not shortest").select(F.col("cell").alias("other"), *same, "i", "j", "k", *(F.col(c).alias(f"other_{c}") for c in _SHAPE))
-    agree = F.col("cell") != F.col("other")
-    for c in _SHAPE[:3]:
-        agree &= F.abs(F.col(c) - F.col(f"other_{c}")) <= LENGTH_SHARE * F.greatest(c, f"other_{c}")
-    for c in _SHAPE[3:]:
-        agree &= F.abs(F.col(c) - F.col(f"other_{c}")) <= ANGLE_DEGREES
-    links = placed.filter("shortest").join(near, [*same, "i", "j", "k"]).filter(agree)
-    groups = connected_components(links.select(F.col("cell").alias("a"), F.col("other").alias("b")).distinct())
+    groups = _linked(found.join(cells.select("cell", *same), "cell"), same)
 
     possible = found.filter("shortest").select("cell").distinct()
     grouped = entries.join(possible, "cell").join(groups.withColumnRenamed("node", "cell"), "cell", "left")

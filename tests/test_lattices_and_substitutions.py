@@ -2,12 +2,13 @@
 
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, permutations
 from math import gcd
 
 import numpy as np
 import pytest
 
+from cifharvest.functions.lattice import gram, shapes
 from cifharvest.operators.lattices import structure_duplicates
 from cifharvest.plans import jobs
 from compare import duck
@@ -50,6 +51,43 @@ def test_settings_of_one_lattice_group_together(spark):
         ("9", "9", 3), ("10", "9", 3), ("11", "9", 3), *((i, "20", 4) for i in ("20", "21", "22", "23")), ("40", "40", 2), ("41", "40", 2)}
 
 
+def groups(spark, rows, formulas):
+    got = structure_duplicates(spark.createDataFrame(rows, STRUCTURES), spark.createDataFrame(formulas, "id string, reduced_formula string"))
+    return {(r.id, r.group_id, r.entries) for r in got.collect()}
+
+
+def test_axes_of_a_body_centred_cell_in_any_order(spark):
+    """The cell's centre is as far from both ends of an edge, yet the shortest basis is found."""
+    rows = [(str(n), *map(float, axes), 90.0, 90.0, 90.0, "I m m m", 71) for n, axes in enumerate(permutations((4.2711, 7.5651, 10.5979)))]
+    assert groups(spark, rows, [(r[0], "A") for r in rows]) == {(str(n), "0", 6) for n in range(6)}
+
+
+def test_crowded_cells_link_where_only_their_outer_members_agree(spark):
+    sides = [float(np.exp(x)) for x in (1.6005, 1.6075, 1.6125, 1.6195, 1.6355, 1.638)]
+    rows = [(str(100 + 10 * f + n), a, a, a, 90.0, 90.0, 90.0, "P m -3 m", 221) for f in range(40) for n, a in enumerate(sides)]
+    got = groups(spark, rows, [(r[0], f"A{r[0][:-1]}") for r in rows])
+    assert got == {(str(100 + 10 * f + n), str(100 + 10 * f + (0 if n < 4 else 4)), 4 if n < 4 else 2) for f in range(40) for n in range(6)}
+
+
+def test_groups_are_those_of_a_comparison_of_all_pairs(spark):
+    random = np.random.default_rng(3)
+    spread = random.uniform(-1, 1, (500, 6)) * [0.03, 0.03, 0.03, 2, 2, 2]
+    cells = np.array([5.0, 5.1, 7.0, 90, 90, 90]) * np.hstack([1 + spread[:, :3], np.ones((500, 3))]) + np.hstack([np.zeros((500, 3)), spread[:, 3:]])
+    centrings = [str(c) for c in random.choice(list("PIF"), 500)]
+    products, _ = gram(cells, centrings)
+    row, shape, shortest = shapes(products)
+    group = np.arange(500)
+    for one, basis in zip(row[shortest], shape[shortest]):
+        near = (np.abs(shape[:, :3] - basis[:3]) <= 0.01 * np.maximum(shape[:, :3], basis[:3])).all(axis=1) & (np.abs(shape[:, 3:] - basis[3:]) <= 1).all(axis=1)
+        joined = np.isin(group, group[np.append(row[near], one)])
+        group[joined] = group[joined].min()
+    sizes = Counter(group.tolist())
+    assert len([n for n in sizes.values() if n > 1]) > 5
+    rows = [(str(1000 + n), *map(float, cell), f"{c} 1", 1) for n, (cell, c) in enumerate(zip(cells, centrings))]
+    assert groups(spark, rows, [(r[0], "A") for r in rows]) == {
+        (str(1000 + n), str(1000 + g), sizes[g]) for n, g in enumerate(group.tolist()) if sizes[g] > 1}
+
+
 @pytest.mark.parametrize("size", ["sf0.001", "odd"])
 def test_element_substitutions(spark, data_root, size):
     con = duck(f"{data_root}/{size}")
